@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from collections import Counter
 from collections.abc import Iterable
 
 TABLES = ["air_readings", "landing_files", "stations", "zones", "weather_hourly"]
@@ -23,15 +22,13 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     return cols, cur.fetchall()
 
 
-def _norm(v, digits: int):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v + 0.0, digits) + 0.0
+        return v + 0.0
     if hasattr(v, "as_tuple"):  # Decimal
-        return round(float(v), digits) + 0.0
+        return float(v)
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -43,15 +40,33 @@ def _norm(v, digits: int):
     return v
 
 
-def compare_rows(actual: Iterable[tuple], expected: Iterable[tuple], digits: int = 6) -> list[str]:
-    """Multiset difference after rounding floats; returns a few readable mismatches."""
-    a = Counter(tuple(_norm(x, digits) for x in r) for r in actual)
-    e = Counter(tuple(_norm(x, digits) for x in r) for r in expected)
-    only_a = list((a - e).elements())
-    only_e = list((e - a).elements())
+def _close(x, y, rel: float, abs_: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        if x == y:
+            return True
+        if x != x and y != y:
+            return True
+        return abs(x - y) <= max(abs_, rel * max(abs(x), abs(y)))
+    return x == y
+
+
+def _sort_key(row: tuple) -> tuple:
+    # Floats sort by a coarse rounding so near-equal values line up.
+    return tuple(
+        (0, "") if v is None else (1, round(v, 3)) if isinstance(v, float) else (2, repr(v)) for v in row
+    )
+
+
+def compare_rows(actual: Iterable[tuple], expected: Iterable[tuple], rel: float = 1e-9, abs_: float = 1e-9) -> list[str]:
+    """Multiset comparison with a float tolerance; returns a few readable mismatches."""
+    a = sorted((tuple(_norm(x) for x in r) for r in actual), key=_sort_key)
+    e = sorted((tuple(_norm(x) for x in r) for r in expected), key=_sort_key)
     out = []
-    if only_a or only_e:
-        out.append(f"{len(only_a)} rows only in actual, {len(only_e)} only in expected")
-        out += [f"  actual  : {r}" for r in sorted(only_a, key=repr)[:5]]
-        out += [f"  expected: {r}" for r in sorted(only_e, key=repr)[:5]]
+    if len(a) != len(e):
+        out.append(f"row counts differ: {len(a)} actual, {len(e)} expected")
+    bad = [(x, y) for x, y in zip(a, e) if len(x) != len(y) or not all(_close(p, q, rel, abs_) for p, q in zip(x, y))]
+    if bad:
+        out.append(f"{len(bad)} rows differ")
+        for x, y in bad[:5]:
+            out += [f"  actual  : {x}", f"  expected: {y}"]
     return out

@@ -82,3 +82,30 @@ def test_median_midpoint(spark):
     df = spark.createDataFrame([(1, v) for v in [1.0, 2.0, 4.0, 9.0]], "g int, v double")
     got = exact_group_quantile(df, ["g"], "v", 0.5, midpoint_mean=True).collect()[0]["cutoff"]
     assert got == 3.0
+
+
+def test_approx_cutoffs_rank_bound(spark, data_root):
+    import os
+
+    from particula.plans import series
+
+    tables_dir = os.path.join(data_root, "odd")
+    approx = {r["sensors_id"]: (r["n_values"], r["cutoff"]) for r in series.approx_sensor_cutoffs(spark, tables_dir).collect()}
+    values = (
+        rd.prepared_readings(spark.read.parquet(os.path.join(tables_dir, "air_readings.parquet")), parse_time=False)
+        .where(F.col("value").isNotNull())
+        .select("sensors_id", "value")
+        .collect()
+    )
+    by_sensor: dict[int, list[float]] = {}
+    for s, v in values:
+        by_sensor.setdefault(s, []).append(v)
+    for s, (n, cutoff) in approx.items():
+        vals = by_sensor.get(s, [])
+        assert n == len(vals)
+        if n == 0:
+            assert cutoff is None
+            continue
+        assert cutoff in vals
+        at_or_below = sum(1 for v in vals if v <= cutoff)
+        assert 0.98 * n <= at_or_below <= n

@@ -232,7 +232,7 @@ FROM air_readings WHERE file_path IN ({_ACCEPTED_SQL})
 # ------------------------------------------------------------ zone series
 
 
-def accepted_pm25(spark: SparkSession, tables_dir: str, *, method: str = "exact") -> DataFrame:
+def accepted_pm25(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned, time-typed pm25 lines of accepted files."""
     listing = tables.landing_files(spark, tables_dir)
     lines = tables.air_readings(spark, tables_dir)

@@ -40,14 +40,3 @@ def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Folder under the shared root for outputs derived from ``tables_dir``."""
     return "/".join([shared_root(spark), "particula", dataset_tag(tables_dir), *parts])
 
-
-def require_utc(spark: SparkSession) -> None:
-    """Fail unless the session time zone is UTC.
-
-    Parsing and calendar functions in this library are written to be zone
-    independent; this guard is for code that displays or writes timestamps as
-    text, where Spark renders them in the session zone.
-    """
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    if tz not in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
-        raise RuntimeError(f"spark.sql.session.timeZone must be UTC, got {tz!r}")

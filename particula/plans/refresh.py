@@ -8,14 +8,17 @@ new lines can change. Each day therefore:
 1. finds the sensors with lines received on D;
 2. recomputes their cutoffs and sensor-hour means over their history <= D;
 3. re-averages only the zone-hours those sensors had or now have, using the
-   stored sensor-hours of every other sensor;
-4. upserts zone-hours whose value changed, deletes those that vanished, and
-   does the same for the stored sensor-hours;
-5. records D as finished.
-
-Both stored tables are partitioned by UTC day, and only days holding a
-change are rewritten. Rerunning a finished day recomputes identical values
-and changes nothing; a restart continues after the last finished day.
+   carried sensor-hours of every other sensor;
+4. rewrites only the stored days holding a changed or vanished zone-hour
+   (dynamic partition overwrite from the checkpointed state, so the write
+   never reads the files it replaces);
+5. appends D to the progress table.
+
+The sensor-hour and series state is carried from day to day as checkpointed
+DataFrames in the shared checkpoint folder. A restart rebuilds that state in
+one batch job over the lines received up to the last finished day and goes
+on with the next day; rerunning a finished day recomputes identical values
+and leaves the stored series unchanged.
 """
 
 from __future__ import annotations
@@ -31,10 +34,11 @@ from particula.operators import readings as rd
 from particula.plans.series import accepted_pm25
 from particula.session import output_path
 from particula.sources import tables
-from particula.streaming.landing import upsert_partitions
 
 SERIES_KEYS = ["zone_id", "datetime"]
 SENSOR_HOUR_KEYS = ["zone_id", "sensors_id", "datetime"]
+SERIES_SCHEMA = "zone_id bigint, datetime timestamp, pm25_hourly_avg double, day date"
+SENSOR_HOUR_SCHEMA = "zone_id bigint, sensors_id bigint, datetime timestamp, pm25_hourly double"
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -49,65 +53,109 @@ def finished_days(spark: SparkSession, store: str) -> set[dt.date]:
     return set() if progress is None else {r[0] for r in progress.select("day").distinct().collect()}
 
 
-def refresh_day(spark: SparkSession, lines: DataFrame, zones_map: DataFrame, store: str, day: dt.date) -> None:
-    """Apply the lines received on ``day`` to the stored series and sensor-hours.
+def _sensor_hours(history: DataFrame, zones_map: DataFrame, method: str = "exact") -> DataFrame:
+    kept = rd.attach_zone(rd.trimmed_readings(history, method=method), zones_map)
+    return rd.sensor_hour_means(kept, by=["zone_id"]).select(*SENSOR_HOUR_KEYS, "pm25_hourly")
+
+
+def _with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn("day", utc_date(F.col("datetime")))
+
+
+class SeriesRefresh:
+    """Day-by-day maintenance of a stored zone series under ``store``.
 
     ``lines`` are cleaned, time-typed pm25 lines of accepted files with a
     ``received_day`` column.
     """
-    arrived = lines.where(F.col("received_day") <= F.lit(day))
-    touched = lines.where(F.col("received_day") == F.lit(day)).select("sensors_id").distinct()
-    history = arrived.join(touched, on="sensors_id", how="left_semi")
-    kept = rd.attach_zone(rd.trimmed_readings(history), zones_map)
-    fresh = rd.sensor_hour_means(kept, by=["zone_id"]).select(*SENSOR_HOUR_KEYS, "pm25_hourly")
-    fresh = fresh.withColumn("day", utc_date(F.col("datetime"))).persist()
-
-    stored_sh = _read(spark, f"{store}/sensor_hours")
-    if stored_sh is None:
-        stored_sh = spark.createDataFrame([], fresh.schema)
-    before = stored_sh.join(touched, on="sensors_id", how="left_semi")
-    affected = fresh.select(*SERIES_KEYS, "day").unionByName(before.select(*SERIES_KEYS, "day")).distinct()
-    others = stored_sh.join(touched, on="sensors_id", how="left_anti").join(
-        affected.select(*SERIES_KEYS), on=SERIES_KEYS, how="left_semi"
-    )
-    series_now = (
-        others.unionByName(fresh)
-        .groupBy(*SERIES_KEYS)
-        .agg(F.avg("pm25_hourly").alias("pm25_hourly_avg"))
-        .withColumn("day", utc_date(F.col("datetime")))
-    )
-    stored_series = _read(spark, f"{store}/series")
-    if stored_series is None:
-        stored_series = spark.createDataFrame([], series_now.schema)
-    prior = stored_series.join(affected.select(*SERIES_KEYS), on=SERIES_KEYS, how="left_semi")
-    changed = series_now.join(prior, on=[*SERIES_KEYS, "pm25_hourly_avg", "day"], how="left_anti").persist()
-    vanished = prior.join(series_now.select(*SERIES_KEYS), on=SERIES_KEYS, how="left_anti").persist()
-    sh_changed = fresh.join(before, on=[*SENSOR_HOUR_KEYS, "pm25_hourly", "day"], how="left_anti").persist()
-    sh_vanished = before.join(fresh.select(*SENSOR_HOUR_KEYS), on=SENSOR_HOUR_KEYS, how="left_anti").persist()
-
-    # The series is written before the sensor-hours it was derived from; a
-    # stop in between is repaired by rerunning the day, which is idempotent.
-    if not (changed.isEmpty() and vanished.isEmpty()):
-        upsert_partitions(changed, f"{store}/series", SERIES_KEYS, "day", deleted=vanished)
-    if not (sh_changed.isEmpty() and sh_vanished.isEmpty()):
-        upsert_partitions(sh_changed, f"{store}/sensor_hours", SENSOR_HOUR_KEYS, "day", deleted=sh_vanished)
-    spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{store}/progress")
-    for df in (fresh, changed, vanished, sh_changed, sh_vanished):
-        df.unpersist()
+
+    def __init__(
+        self, spark: SparkSession, lines: DataFrame, zones_map: DataFrame, store: str, *, method: str = "exact"
+    ):
+        self.spark = spark
+        self.method = method
+        self.lines = lines
+        self.zones_map = zones_map
+        self.store = store
+        self.series_path = f"{store}/series"
+        done = finished_days(spark, store)
+        self.last_done = max(done) if done else None
+        self.sensor_hours = self._rebuild_sensor_hours()
+        stored = _read(spark, self.series_path)
+        if stored is None:
+            stored = spark.createDataFrame([], SERIES_SCHEMA)
+        self.series = stored.select("zone_id", "datetime", "pm25_hourly_avg", "day").checkpoint()
+
+    def _rebuild_sensor_hours(self) -> DataFrame:
+        if self.last_done is None:
+            return self.spark.createDataFrame([], SENSOR_HOUR_SCHEMA)
+        history = self.lines.where(F.col("received_day") <= F.lit(self.last_done))
+        return _sensor_hours(history, self.zones_map, self.method).checkpoint()
+
+    def apply(self, day: dt.date) -> None:
+        """Apply the lines received on ``day``; a no-op for the stored table when nothing changes."""
+        arrived = self.lines.where(F.col("received_day") <= F.lit(day))
+        touched = self.lines.where(F.col("received_day") == F.lit(day)).select("sensors_id").distinct()
+        history = arrived.join(touched, on="sensors_id", how="left_semi")
+        fresh = _sensor_hours(history, self.zones_map, self.method).checkpoint()
+        before = self.sensor_hours.join(touched, on="sensors_id", how="left_semi")
+        carried = self.sensor_hours.join(touched, on="sensors_id", how="left_anti")
+        sensor_hours = carried.unionByName(fresh)
+
+        affected = fresh.select(*SERIES_KEYS).unionByName(before.select(*SERIES_KEYS)).distinct()
+        now = _with_day(
+            sensor_hours.join(affected, on=SERIES_KEYS, how="left_semi")
+            .groupBy(*SERIES_KEYS)
+            .agg(F.avg("pm25_hourly").alias("pm25_hourly_avg"))
+        )
+        series = self.series.join(affected, on=SERIES_KEYS, how="left_anti").unionByName(now)
+        # Eager checkpoints in the shared folder: the carried state never
+        # recomputes earlier days, and the write below never reads the store.
+        sensor_hours, series = sensor_hours.checkpoint(), series.checkpoint()
+
+        # Days holding a zone-hour whose value changed, appeared or vanished,
+        # each with whether any zone-hour is left on it.
+        changed = series.join(self.series, on=[*SERIES_KEYS, "pm25_hourly_avg", "day"], how="left_anti")
+        gone = self.series.join(series, on=SERIES_KEYS, how="left_anti")
+        dirty = changed.select("day").unionByName(gone.select("day")).distinct()
+        left = series.select("day").distinct().withColumn("kept", F.lit(True))
+        marks = {r["day"]: bool(r["kept"]) for r in dirty.join(left, on="day", how="left").collect()}
+        if marks:
+            if not all(marks.values()):
+                # Dynamic overwrite cannot empty a partition; rewrite the table from state.
+                series.write.mode("overwrite").partitionBy("day").parquet(self.series_path)
+            else:
+                series.where(F.col("day").isin(list(marks))).write.mode("overwrite").option(
+                    "partitionOverwriteMode", "dynamic"
+                ).partitionBy("day").parquet(self.series_path)
+        self.spark.createDataFrame([(day,)], "day date").write.mode("append").parquet(f"{self.store}/progress")
+        self.sensor_hours, self.series, self.last_done = sensor_hours, series, day
 
 
 def refresh_series(spark: SparkSession, tables_dir: str, store: str, *, through: dt.date | None = None) -> DataFrame:
-    """Apply every received day (up to ``through``) not yet finished, in date order."""
+    """Apply every received day (up to ``through``) after the last finished one, in date order."""
     lines = accepted_pm25(spark, tables_dir).withColumn("received_day", utc_date(F.col("received_at")))
     lines = lines.select("location_id", "sensors_id", "datetime", "value", "received_day").checkpoint()
-    zones_map = rd.station_zones(tables.stations(spark, tables_dir))
+    zones_map = rd.station_zones(tables.stations(spark, tables_dir)).checkpoint()
     days = sorted(r[0] for r in lines.select("received_day").distinct().collect())
-    done = finished_days(spark, store)
+    refresh = SeriesRefresh(spark, lines, zones_map, store)
     for day in days:
         if through is not None and day > through:
             break
-        if day not in done:
-            refresh_day(spark, lines, zones_map, store, day)
+        if refresh.last_done is None or day > refresh.last_done:
+            refresh.apply(day)
+    return stored_series(spark, store)
+
+
+def rerun_day(spark: SparkSession, tables_dir: str, store: str, day: dt.date) -> DataFrame:
+    """Recompute ``day`` against the state as of the day before it and apply it again."""
+    lines = accepted_pm25(spark, tables_dir).withColumn("received_day", utc_date(F.col("received_at")))
+    lines = lines.select("location_id", "sensors_id", "datetime", "value", "received_day").checkpoint()
+    zones_map = rd.station_zones(tables.stations(spark, tables_dir)).checkpoint()
+    refresh = SeriesRefresh(spark, lines, zones_map, store)
+    refresh.last_done = day - dt.timedelta(days=1)
+    refresh.sensor_hours = refresh._rebuild_sensor_hours()
+    refresh.apply(day)
     return stored_series(spark, store)
 
 

@@ -49,9 +49,5 @@ def test_refresh_law_and_rerun(spark, scratch_dir):
         expected = series.zone_series_frame(spark, sub).select("zone_id", "datetime", "pm25_hourly_avg")
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     before = sorted(map(tuple, refresh.stored_series(spark, store).collect()))
-    lines = (series.accepted_pm25(spark, folder)
-             .withColumn("received_day", F.to_date("received_at"))
-             .select("location_id", "sensors_id", "datetime", "value", "received_day"))
-    zones = refresh.rd.station_zones(spark.read.parquet(os.path.join(folder, "stations.parquet")))
-    refresh.refresh_day(spark, lines, zones, store, dt.date(2024, 1, 3))
-    assert sorted(map(tuple, refresh.stored_series(spark, store).collect())) == before
+    after = refresh.rerun_day(spark, folder, store, dt.date(2024, 1, 3))
+    assert sorted(map(tuple, after.collect())) == before

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from particula.functions import cyclical_pair, epoch_hour
-from particula.operators.frame import frame_order
+from particula.operators.frame import frame_order, series_row_numbers
 
 DEFAULT_LAGS = (1, 24)
 DEFAULT_WINDOWS = (6, 24)
@@ -104,3 +104,47 @@ def add_cyclical(df: DataFrame, periods: Mapping[str, float] = DEFAULT_PERIODS)
         exprs[f"{col}_sin"] = s
         exprs[f"{col}_cos"] = c
     return df.withColumns(exprs)
+
+
+def lag_roll_rows_blocked(
+    df: DataFrame,
+    column: str,
+    *,
+    by: Sequence[str] = (),
+    lags: Sequence[int] = DEFAULT_LAGS,
+    windows: Sequence[int] = DEFAULT_WINDOWS,
+    names: Sequence[str] | None = None,
+    tie_breakers: Sequence[str] = (),
+    block_rows: int = 100_000,
+) -> DataFrame:
+    """``lag_roll_rows`` for series too long for one window partition.
+
+    Rows are cut into blocks of ``block_rows`` consecutive positions; the
+    last max(lags, windows) rows of each block are copied into the next one
+    as read-only context, the windows run per block, and the copies are
+    dropped. The result equals the plain window row for row.
+    """
+    _check_steps(lags, windows)
+    names = list(names) if names is not None else lag_roll_columns(column, lags, windows)
+    halo = max([int(k) for k in lags] + [int(n) for n in windows] + [0])
+    if block_rows <= halo:
+        raise ValueError("block_rows must exceed the longest lag or window")
+    numbered = series_row_numbers(df, by=by, tie_breakers=tie_breakers)
+    pos = F.col("__rn") - 1
+    block = F.floor(pos / F.lit(block_rows))
+    in_tail = F.pmod(pos, F.lit(block_rows)) >= F.lit(block_rows - halo)
+    homes = F.when(in_tail, F.array(F.struct(block.alias("b"), F.lit(False).alias("copy")),
+                                    F.struct((block + 1).alias("b"), F.lit(True).alias("copy"))))
+    homes = homes.otherwise(F.array(F.struct(block.alias("b"), F.lit(False).alias("copy"))))
+    spread = numbered.withColumn("__home", F.explode(homes)).withColumns(
+        {"__block": F.col("__home.b"), "__copy": F.col("__home.copy")}
+    ).drop("__home")
+    w = Window.partitionBy(*by, "__block").orderBy("__rn")
+    c = F.col(column)
+    exprs: dict[str, Column] = {}
+    for name, k in zip(names[: len(lags)], lags):
+        exprs[name] = F.lag(c, int(k)).over(w)
+    for name, n in zip(names[len(lags) :], windows):
+        exprs[name] = F.avg(c).over(w.rowsBetween(-int(n), -1))
+    out = spread.withColumns(exprs).where(~F.col("__copy"))
+    return out.drop("__block", "__copy", "__rn")

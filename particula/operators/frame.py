@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from particula.functions import utc_day_of_week, utc_hour, utc_month
+from particula.functions import epoch_hour, utc_day_of_week, utc_hour, utc_month
 
 WEATHER_COLUMNS = ["temperature", "humidity", "windspeed", "precip", "winddir"]
 
@@ -70,3 +70,49 @@ def chronological_split(
     n = F.count(F.lit(1)).over(w_all)
     k = F.floor(F.lit(float(fraction)) * n)
     return frame.withColumn(flag, F.row_number().over(w_ord) <= k)
+
+
+def series_row_numbers(
+    df: DataFrame, *, by: Sequence[str] = (), tie_breakers: Sequence[str] = (), out: str = "__rn"
+) -> DataFrame:
+    """1-based position of each row in its series' time order, without a one-partition window.
+
+    Rows are numbered within UTC-day buckets, and each bucket's offset is a
+    running sum over the small table of bucket counts. With ``by=[]`` only
+    that table (one row per day) meets in one partition, never the rows.
+    """
+    day = "__day"
+    df = df.withColumn(day, F.floor(epoch_hour(F.col("datetime")) / F.lit(24)))
+    counts = df.groupBy(*by, day).agg(F.count(F.lit(1)).alias("__n"))
+    w_off = Window.partitionBy(*by).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__off", F.coalesce(F.sum("__n").over(w_off), F.lit(0))).drop("__n")
+    w_in = Window.partitionBy(*by, day).orderBy(*frame_order(tie_breakers))
+    numbered = df.withColumn("__in", F.row_number().over(w_in)).join(offsets, on=[*by, day], how="inner")
+    return numbered.withColumn(out, F.col("__off") + F.col("__in")).drop(day, "__in", "__off")
+
+
+def chronological_split_long(
+    frame: DataFrame,
+    *,
+    by: Sequence[str] = ("zone_id",),
+    fraction: float = 0.8,
+    tie_breakers: Sequence[str] = (),
+    flag: str = "is_train",
+) -> DataFrame:
+    """``chronological_split`` for series too long for one window partition.
+
+    Positions come from ``series_row_numbers`` and n from the sum of its
+    day counts, so no window ever holds a whole series.
+    """
+    if not 0.0 <= fraction <= 1.0:
+        raise ValueError("fraction must lie in [0, 1]")
+    numbered = series_row_numbers(frame, by=by, tie_breakers=tie_breakers)
+    # With no keys the sizes table is one row, joined on a constant key.
+    keys = list(by) or ["__all"]
+    if not by:
+        numbered = numbered.withColumn("__all", F.lit(0))
+        frame = frame.withColumn("__all", F.lit(0))
+    sizes = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    joined = numbered.join(sizes, on=keys, how="inner").drop("__all")
+    k = F.floor(F.lit(float(fraction)) * F.col("__n"))
+    return joined.withColumn(flag, F.col("__rn") <= k).drop("__rn", "__n")

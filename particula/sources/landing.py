@@ -93,15 +93,16 @@ def type_readings(lines: DataFrame) -> DataFrame:
 
 def load_summary(audit: DataFrame, lines: DataFrame, listing: DataFrame, pollutant: str = "pm25") -> DataFrame:
     """One row: pollutant lines loaded from accepted files, and object counts by status."""
+    # Both sides are single-row aggregates, joined on a constant key.
     loaded = lines_of_accepted_files(lines.where(F.col("parameter") == F.lit(pollutant)), listing).agg(
         F.count(F.lit(1)).alias("rows_loaded")
-    )
+    ).withColumn("_k", F.lit(0))
     by_status = audit.agg(
         F.count(F.when(F.col("status") == ACCEPTED, 1)).alias("files_parsed"),
         F.count(F.when(F.col("status") == REJECTED, 1)).alias("files_rejected"),
         F.count(F.when(F.col("status") == IGNORED, 1)).alias("objects_ignored"),
-    )
-    return loaded.crossJoin(by_status).select(
+    ).withColumn("_k", F.lit(0))
+    return loaded.join(by_status, on="_k", how="inner").select(
         F.col("rows_loaded").cast("bigint"),
         F.col("files_parsed").cast("bigint"),
         F.col("files_rejected").cast("bigint"),

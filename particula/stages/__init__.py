@@ -27,6 +27,7 @@ from particula.operators.features import (
     lag_roll_clock,
     lag_roll_columns,
     lag_roll_rows,
+    lag_roll_rows_blocked,
 )
 from particula.operators.quantile import exact_group_quantile
 
@@ -52,13 +53,15 @@ class LagRollFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable)
     partitionCols = Param(Params._dummy(), "partitionCols", "series keys", TypeConverters.toListString)
     tieBreakers = Param(Params._dummy(), "tieBreakers", "order of rows with equal times", TypeConverters.toListString)
     mode = Param(Params._dummy(), "mode", "'rows' or 'clock'", TypeConverters.toString)
+    blockRows = Param(Params._dummy(), "blockRows", "rows per window block for very long series; 0 = one block",
+                      TypeConverters.toInt)
 
     @keyword_only
     def __init__(self, *, inputCol="pm25_hourly_avg", lags=None, windows=None, partitionCols=None,
-                 tieBreakers=None, mode="rows"):
+                 tieBreakers=None, mode="rows", blockRows=None):
         super().__init__()
         self._setDefault(inputCol="pm25_hourly_avg", lags=list(DEFAULT_LAGS), windows=list(DEFAULT_WINDOWS),
-                         partitionCols=["zone_id"], tieBreakers=[], mode="rows")
+                         partitionCols=["zone_id"], tieBreakers=[], mode="rows", blockRows=0)
         kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
         self._set(**kwargs)
 
@@ -74,7 +77,11 @@ class LagRollFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         common = dict(by=self.getOrDefault(self.partitionCols), lags=self.getOrDefault(self.lags),
                       windows=self.getOrDefault(self.windows))
         if mode == "rows":
-            return lag_roll_rows(dataset, col, tie_breakers=self.getOrDefault(self.tieBreakers), **common)
+            ties = self.getOrDefault(self.tieBreakers)
+            block = self.getOrDefault(self.blockRows)
+            if block > 0:
+                return lag_roll_rows_blocked(dataset, col, tie_breakers=ties, block_rows=block, **common)
+            return lag_roll_rows(dataset, col, tie_breakers=ties, **common)
         if mode == "clock":
             return lag_roll_clock(dataset, col, **common)
         raise ValueError(f"unknown lag mode {mode!r}")

@@ -105,3 +105,58 @@ def test_metrics_reject_null(spark):
     df = spark.createDataFrame([(3.0, None)], "label double, prediction double")
     with pytest.raises(PySparkException):
         regression_metrics(df).collect()
+
+
+@pytest.mark.parametrize("by", [[], ["zone_id"]])
+def test_blocked_windows_equal_plain(spark, by):
+    import random
+
+    rnd = random.Random(3)
+    rows = []
+    for z in (1, 2):
+        h = 0
+        for _ in range(300):
+            h += rnd.choice([1, 1, 1, 2, 5, 30])
+            rows.append((z, _t(h), None if rnd.random() < 0.05 else rnd.uniform(0, 50)))
+    df = spark.createDataFrame(rows, "zone_id long, datetime timestamp, v double")
+    if not by:
+        df = df.where("zone_id = 1")
+    names = ["lag1", "lag24", "roll6", "roll24"]
+    plain = ft.lag_roll_rows(df, "v", by=by, names=names)
+    blocked = ft.lag_roll_rows_blocked(df, "v", by=by, names=names, block_rows=37)
+    def key(r):
+        return (r["zone_id"], r["datetime"])
+
+    a = sorted(plain.collect(), key=key)
+    b = sorted(blocked.collect(), key=key)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for n in names:
+            assert (x[n] is None and y[n] is None) or x[n] == pytest.approx(y[n], rel=1e-12)
+
+
+def test_row_numbers_without_one_partition(spark):
+    rows = [(1, _t(h), float(h)) for h in (0, 3, 30, 31, 80, 81, 82)]
+    df = spark.createDataFrame(rows, "zone_id long, datetime timestamp, v double")
+    got = sorted((r["datetime"], r["__rn"]) for r in ft.series_row_numbers(df).collect())
+    assert [rn for _, rn in got] == list(range(1, 8))
+
+
+@pytest.mark.parametrize("by", [[], ["zone_id"]])
+def test_long_series_split_equals_plain(spark, by):
+    rows = [(z, _t(h * (z + 1)), float(h)) for z in (1, 2) for h in range(57)]
+    df = spark.createDataFrame(rows, "zone_id long, datetime timestamp, v double")
+    plain = fr.chronological_split(df, by=by).select("zone_id", "datetime", "is_train").collect()
+    long = fr.chronological_split_long(df, by=by).select("zone_id", "datetime", "is_train").collect()
+    assert sorted(map(tuple, plain)) == sorted(map(tuple, long))
+
+
+def test_stage_blocked_mode_matches(spark):
+    from particula.stages import LagRollFeatures
+
+    rows = [(1, _t(h), float(h % 11)) for h in range(200)]
+    df = spark.createDataFrame(rows, "zone_id long, datetime timestamp, pm25_hourly_avg double")
+    cols = LagRollFeatures().outputCols()
+    a = sorted(tuple(r) for r in LagRollFeatures().transform(df).select("datetime", *cols).collect())
+    b = sorted(tuple(r) for r in LagRollFeatures(blockRows=40).transform(df).select("datetime", *cols).collect())
+    assert a == b

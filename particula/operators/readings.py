@@ -61,10 +61,15 @@ def sensor_cutoffs(
     """Per (``by``, sensors_id): ``n_values`` and the ``cutoff`` quantile of ``value``.
 
     ``method`` is 'exact' (bounded-memory exact selection), 'inmemory'
-    (Spark's ``percentile``; each sensor's distinct values in one buffer) or
+    (Spark's ``percentile``; each sensor's distinct values in one buffer),
+    'auto' (checks the largest sensor first and uses 'inmemory' only when
+    every sensor has at most ``4 * accuracy`` values, else 'exact') or
     'approx' (one of the sensor's values within n/accuracy ranks).
     """
     keys = [*by, "sensors_id"]
+    if method == "auto":
+        largest = readings.groupBy(*keys).agg(F.count("value").alias("n")).agg(F.max("n")).collect()[0][0]
+        method = "inmemory" if (largest or 0) <= 4 * accuracy else "exact"
     if method == "exact":
         return exact_group_quantile(readings, keys, "value", quantile, accuracy=accuracy)
     if method == "inmemory":

@@ -39,6 +39,8 @@ SERIES_KEYS = ["zone_id", "datetime"]
 SENSOR_HOUR_KEYS = ["zone_id", "sensors_id", "datetime"]
 SERIES_SCHEMA = "zone_id bigint, datetime timestamp, pm25_hourly_avg double, day date"
 SENSOR_HOUR_SCHEMA = "zone_id bigint, sensors_id bigint, datetime timestamp, pm25_hourly double"
+# Days between checkpoints of the carried sensor-hours.
+CHECKPOINT_EVERY = 7
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -53,7 +55,7 @@ def finished_days(spark: SparkSession, store: str) -> set[dt.date]:
     return set() if progress is None else {r[0] for r in progress.select("day").distinct().collect()}
 
 
-def _sensor_hours(history: DataFrame, zones_map: DataFrame, method: str = "exact") -> DataFrame:
+def _sensor_hours(history: DataFrame, zones_map: DataFrame, method: str = "auto") -> DataFrame:
     kept = rd.attach_zone(rd.trimmed_readings(history, method=method), zones_map)
     return rd.sensor_hour_means(kept, by=["zone_id"]).select(*SENSOR_HOUR_KEYS, "pm25_hourly")
 
@@ -70,7 +72,7 @@ class SeriesRefresh:
     """
 
     def __init__(
-        self, spark: SparkSession, lines: DataFrame, zones_map: DataFrame, store: str, *, method: str = "exact"
+        self, spark: SparkSession, lines: DataFrame, zones_map: DataFrame, store: str, *, method: str = "auto"
     ):
         self.spark = spark
         self.method = method
@@ -78,6 +80,7 @@ class SeriesRefresh:
         self.zones_map = zones_map
         self.store = store
         self.series_path = f"{store}/series"
+        self.steps = 0
         done = finished_days(spark, store)
         self.last_done = max(done) if done else None
         self.sensor_hours = self._rebuild_sensor_hours()
@@ -109,9 +112,13 @@ class SeriesRefresh:
             .agg(F.avg("pm25_hourly").alias("pm25_hourly_avg"))
         )
         series = self.series.join(affected, on=SERIES_KEYS, how="left_anti").unionByName(now)
-        # Eager checkpoints in the shared folder: the carried state never
-        # recomputes earlier days, and the write below never reads the store.
-        sensor_hours, series = sensor_hours.checkpoint(), series.checkpoint()
+        # Eager checkpoints in the shared folder: the write below never reads
+        # the store, and the carried sensor-hours (a union of checkpointed
+        # days) are cut every few days so their lineage stays short.
+        self.steps += 1
+        series = series.checkpoint()
+        if self.steps % CHECKPOINT_EVERY == 0:
+            sensor_hours = sensor_hours.checkpoint()
 
         # Days holding a zone-hour whose value changed, appeared or vanished,
         # each with whether any zone-hour is left on it.

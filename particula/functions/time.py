@@ -20,6 +20,10 @@ ISO_TIME_PATTERN = (
     r"\s*(Z|[+-]\d{2}(?::?\d{2})?)?\s*$"
 )
 
+# Full date-time with seconds and an explicit offset or 'Z': Spark's cast reads
+# it directly and without the session zone, so it skips the canonicalising path.
+_DIRECT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+
 _MICROS_PER_HOUR = 3_600_000_000
 _SECONDS_PER_DAY = 86_400
 
@@ -52,18 +56,20 @@ def _canonical_iso(text: Column) -> Column:
 
 def try_utc_timestamp(text: Column) -> Column:
     """Parse ISO-8601 text to a timestamp instant; NULL when it does not parse."""
-    # The canonical text always carries an explicit offset, so the cast does
-    # not depend on the session time zone.
-    return _canonical_iso(text).try_cast("timestamp")
+    # Both paths cast text that carries an explicit offset, so neither depends
+    # on the session time zone. ``coalesce`` stops at the first non-NULL, so
+    # the canonicalising path runs only for the other spellings.
+    direct = F.when(text.rlike(_DIRECT_PATTERN), text.try_cast("timestamp"))
+    return F.coalesce(direct, _canonical_iso(text).try_cast("timestamp"))
 
 
 def utc_timestamp(text: Column, what: str = "datetime") -> Column:
     """Parse ISO-8601 text to a timestamp; NULL text gives NULL, bad text fails the job."""
-    parsed = try_utc_timestamp(text)
-    return F.when(text.isNull(), F.lit(None).cast("timestamp")).when(
-        parsed.isNull(),
-        F.raise_error(F.concat(F.lit(f"unparseable {what} text: '"), text, F.lit("'"))),
-    ).otherwise(parsed)
+    # One evaluation of the parse: the error branch runs only when it gave NULL.
+    failure = F.when(
+        text.isNotNull(), F.raise_error(F.concat(F.lit(f"unparseable {what} text: '"), text, F.lit("'")))
+    ).cast("timestamp")
+    return F.coalesce(try_utc_timestamp(text), failure)
 
 
 def floor_to_hour(ts: Column) -> Column:

@@ -298,3 +298,36 @@ HOURLY_SENSOR_COVERAGE_SQL = HOURLY_SERIES_FROM_FILES_SQL.replace(
 def approx_hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zone hourly pm25 series trimmed with approximate cutoffs (bounded memory per sensor)."""
     return zone_series_frame(spark, tables_dir, method="approx").select("zone_id", "datetime", "pm25_hourly_avg")
+
+
+def series_from_csv_folder(
+    spark: SparkSession,
+    landing_root: str,
+    *,
+    stations: DataFrame | None = None,
+    pollutant: str | None = "pm25",
+    save: bool = False,
+    output_dir: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """A folder of landed CSV files to the trimmed, sensor-averaged hourly series.
+
+    Binds each file's columns by its header and skips files without a
+    ``parameter`` column or with over-long rows, reporting them. With
+    ``stations`` the series is per zone, else one pooled series. Saving
+    without ``output_dir`` fails before any data is read, and so does a folder
+    with no readable file. Returns ``(series, file_report)``.
+    """
+    from particula.sources.csv_io import write_csv
+    from particula.sources.csv_landing import read_landing_csv, typed_csv_readings
+
+    if save and not output_dir:
+        raise ValueError("output_dir is required when save is True")
+    lines, files = read_landing_csv(spark, landing_root)
+    if files.where(F.col("status") == "accepted").limit(1).count() == 0:
+        raise RuntimeError(f"no readable reading file under {landing_root}")
+    readings = rd.prepared_readings(typed_csv_readings(lines), pollutant=pollutant)
+    zones_map = rd.station_zones(stations) if stations is not None else None
+    series = rd.zone_hourly_series(readings, zones_map)
+    if save:
+        write_csv(series, output_dir)
+    return series, files

@@ -68,3 +68,51 @@ def test_non_numeric_value_fails(spark, scratch_dir):
     lines, _ = read_landing_csv(spark, root)
     with pytest.raises(PySparkException):
         typed_csv_readings(lines).collect()
+
+
+def test_file_with_over_long_rows_is_rejected(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "long")
+    _write(f"{root}/ok.csv", "sensors_id,datetime,parameter,value\n1,2024-06-01T00:00:00Z,pm25,5\n")
+    _write(f"{root}/long.csv", "sensors_id,datetime,parameter,value\n1,2024-06-01T00:00:00Z,pm25,5,extra\n")
+    lines, files = read_landing_csv(spark, root)
+    status = {os.path.basename(r["file_path"]): (r["status"], r["reason"]) for r in files.collect()}
+    assert status == {"ok.csv": ("accepted", None), "long.csv": ("rejected", "too_many_fields")}
+    assert [os.path.basename(r["file_path"]) for r in lines.collect()] == ["ok.csv"]
+
+
+def test_quoted_fields_keep_commas(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "quoted")
+    _write(f"{root}/q.csv", 'location,sensors_id,datetime,parameter,value\n"Park, North",1,2024-06-01T00:00:00Z,pm25,5\n')
+    lines, _ = read_landing_csv(spark, root)
+    row = lines.collect()[0]
+    assert row["location"] == "Park, North" and row["value"] == "5"
+
+
+def test_weather_csv_binds_by_name(spark, scratch_dir):
+    from particula.sources.csv_landing import read_weather_csv
+    from particula.sources.weather import type_weather
+
+    path = os.path.join(scratch_dir, "weather.csv")
+    _write(path, "winddir,datetime,temperature,humidity,precip,windspeed\n270,2024-01-01T00:00,4.5,80,NA,3.2\n")
+    row = type_weather(read_weather_csv(spark, path, zone_id=7)).collect()[0]
+    assert (row["zone_id"], row["winddir"], row["temperature"], row["precip"], row["windspeed"]) == (7, 270.0, 4.5, None, 3.2)
+    assert row["datetime"].hour == 0
+
+
+def test_csv_folder_series_end_to_end(spark, landing, scratch_dir):
+    from particula.plans.series import series_from_csv_folder
+
+    series, files = series_from_csv_folder(spark, landing, save=True, output_dir=os.path.join(scratch_dir, "out"))
+    assert [(r["datetime"].hour, r["pm25_hourly_avg"]) for r in series.orderBy("datetime").collect()] == [(0, 14.0), (1, 24.0)]
+    assert files.where("status = 'accepted'").count() == 2
+    with pytest.raises(ValueError):
+        series_from_csv_folder(spark, landing, save=True, output_dir=None)
+
+
+def test_csv_folder_without_readable_file_raises(spark, scratch_dir):
+    from particula.plans.series import series_from_csv_folder
+
+    root = os.path.join(scratch_dir, "junk")
+    _write(f"{root}/c.csv", "foo,bar\n1,2\n")
+    with pytest.raises(RuntimeError):
+        series_from_csv_folder(spark, root)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from particula.operators import features as ft
 from particula.operators import frame as fr
 from particula.operators.metrics import regression_metrics
-from particula.plans.series import HOURLY_SERIES_FROM_FILES_SQL, hourly_series_from_files, write_table
+from particula.plans.series import HOURLY_SERIES_FROM_FILES_SQL, write_table, zone_series_frame
 from particula.plans.sql import utc_sql
 from particula.session import output_path
 from particula.sources import tables
@@ -96,11 +96,18 @@ FRAME_COLUMNS = ["zone_id", "datetime", TARGET, "temperature", "humidity", "wind
                  "hour", "day_of_week", "month"]
 
 
+def zone_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone pm25 series of ``hourly_series_from_files``, as a lazy plan (nothing written)."""
+    return zone_series_frame(spark, tables_dir).select("zone_id", "datetime", TARGET)
+
+
 def modelling_frame(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Zone series joined to zone weather on the exact hour, plus calendar fields; written."""
-    series = hourly_series_from_files(spark, tables_dir)
-    weather = weather_ingest(spark, tables_dir)
-    frame = fr.modelling_frame(series, weather).select(*FRAME_COLUMNS)
+    """Zone series joined to zone weather on the exact hour, plus calendar fields; written.
+
+    Series and weather stay lazy plans; only the frame is written, which
+    also cuts the lineage for the split, features and model that read it.
+    """
+    frame = fr.modelling_frame(zone_series(spark, tables_dir), weather_frame(spark, tables_dir)).select(*FRAME_COLUMNS)
     return write_table(frame, output_path(spark, tables_dir, "modelling_frame"))
 
 
@@ -145,7 +152,7 @@ SELECT zone_id, datetime, pm25_hourly_avg, is_train FROM ({SPLIT_SQL})
 
 def lag_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each zone-hour of the series with the values 1 and 24 rows earlier."""
-    series = hourly_series_from_files(spark, tables_dir)
+    series = zone_series(spark, tables_dir)
     out = ft.lag_roll_rows(series, TARGET, by=["zone_id"], lags=[1, 24], windows=[], names=["lag1", "lag24"])
     return out.select("zone_id", "datetime", TARGET, "lag1", "lag24")
 
@@ -161,7 +168,7 @@ FROM s
 
 def trailing_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each zone-hour of the series with the means of its previous 6 and 24 rows."""
-    series = hourly_series_from_files(spark, tables_dir)
+    series = zone_series(spark, tables_dir)
     out = ft.lag_roll_rows(series, TARGET, by=["zone_id"], lags=[], windows=[6, 24], names=["roll6", "roll24"])
     return out.select("zone_id", "datetime", TARGET, "roll6", "roll24")
 
@@ -179,7 +186,7 @@ FROM s
 
 def lag_roll_features_clock(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clock-hour lags (1 h, 24 h back) and means over the previous 6 and 24 hours."""
-    series = hourly_series_from_files(spark, tables_dir)
+    series = zone_series(spark, tables_dir)
     out = ft.lag_roll_clock(series, TARGET, by=["zone_id"], names=["lag1", "lag24", "roll6", "roll24"])
     return out.select("zone_id", "datetime", "lag1", "lag24", "roll6", "roll24")
 

@@ -56,6 +56,3 @@ cutoffs AS (
   FROM (SELECT DISTINCT {part} FROM {source}) s LEFT JOIN picked p USING ({part})
 )"""
 
-
-def floor_hour_sql(col: str) -> str:
-    return f"date_trunc('hour', {col})"

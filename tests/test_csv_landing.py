@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from particula.operators import readings as rd
 from particula.sources.csv_landing import read_landing_csv, typed_csv_readings
 
+# Made-up landing files: a.csv in local time with an outlier, b.csv with reordered columns.
 A_CSV = """sensors_id,datetime,parameter,value
 1,2024-06-01T01:00:00+01:00,pm25,10
 1,2024-06-01T01:20:00+01:00,pm25,20

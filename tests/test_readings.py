@@ -8,7 +8,7 @@ from particula.operators.quantile import exact_group_quantile, inmemory_group_qu
 
 READING_SCHEMA = "sensors_id bigint, location_id bigint, datetime string, parameter string, value double"
 
-# Two landing files as parsed lines: sensor 1 in +01:00 local time, sensor 2 in UTC, one no2 line.
+# Made-up lines of two landing files: sensor 1 in +01:00 local time, sensor 2 in UTC, one no2 line.
 ROWS = [
     (1, 10, "2024-06-01T01:00:00+01:00", "pm25", 10.0),
     (1, 10, "2024-06-01T01:20:00+01:00", "pm25", 20.0),

@@ -10,15 +10,25 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared folder for written tables and checkpoints."""
+    """Return the shared folder for written tables and checkpoints.
+
+    On a cluster it must come from ``spark.checkpoint.dir`` (or the
+    SparkContext's checkpoint folder). In local mode, where every executor
+    is a thread of one process on one machine, an unset folder is replaced
+    by a fresh scratch folder, registered as the context's checkpoint folder.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="particula-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a folder every executor "

@@ -155,7 +155,8 @@ def _may_link(size_a, size_b, place_a, place_b, parity, percent: int):
 def _neighbours(percent: int):
     """Postings of shingles that several sets have, each with the neighbours it may link to.
 
-    Rows arrive sorted. Equal sets collapse to their smallest document. Only a few rows are held
+    Rows arrive sorted by shingle and then in an order that differs between shingles, so a set has
+    other neighbours in each and families connect soon. Equal sets collapse to their smallest document. Only a few rows are held
     from one batch to the next, however often a shingle occurs.
     """
     names = ["gram", "split", "doc", "size", "place", "parity", "same"]
@@ -249,7 +250,7 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     )
     near = ", ".join(f"near{k} long" for k in range(1, NEIGHBOURS + 1))
     shared = written(
-        postings.repartition("gram", "split").sortWithinPartitions("gram", "size", "same", "doc")
+        postings.repartition("gram", "split").sortWithinPartitions(F.col("gram"), F.xxhash64("gram", "same"), F.col("size"), F.col("same"), F.col("doc"))
         .mapInArrow(_neighbours(percent), f"gram long, doc long, size long, place long, parity long, {near}"),
         "shared-prefixes",
     )

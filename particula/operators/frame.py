@@ -107,12 +107,8 @@ def chronological_split_long(
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     numbered = series_row_numbers(frame, by=by, tie_breakers=tie_breakers)
-    # With no keys the sizes table is one row, joined on a constant key.
-    keys = list(by) or ["__all"]
-    if not by:
-        numbered = numbered.withColumn("__all", F.lit(0))
-        frame = frame.withColumn("__all", F.lit(0))
-    sizes = frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    joined = numbered.join(sizes, on=keys, how="inner").drop("__all")
+    sizes = frame.groupBy(*by).agg(F.count(F.lit(1)).alias("__n"))
+    # With no keys the sizes table is a single row.
+    joined = numbered.join(sizes, on=list(by), how="inner") if by else numbered.crossJoin(F.broadcast(sizes))
     k = F.floor(F.lit(float(fraction)) * F.col("__n"))
     return joined.withColumn(flag, F.col("__rn") <= k).drop("__rn", "__n")

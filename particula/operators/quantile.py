@@ -17,8 +17,9 @@ all readings. ``exact_group_quantile`` does it in three bounded steps:
 3. A running sum over those few rows finds the values at ranks floor(r) and
    floor(r)+1, which are interpolated.
 
-The sketch's rank error bound keeps the true ranks inside the bracket; the
-result asserts it and fails loudly rather than return a wrong cutoff.
+The sketch's rank error bound keeps the true ranks inside the bracket; a group
+whose bracket misses them fails the job. Brackets and quantiles are written as
+small tables, so the readings are scanned twice and joined by real table sizes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from particula.session import stored
+
+SPLIT_WAYS = 16
+
+
+def join_per_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with a table that has one row per group of ``keys``.
+
+    A small group table is broadcast. Otherwise the shuffle also splits each
+    group by a hash of its rows' values and times, so a hot group never lands in one task and a
+    later aggregation does not reuse a partitioning by group alone.
+    """
+    keys = [*keys, "_way"]
+    ways = F.explode(F.sequence(F.lit(0), F.lit(SPLIT_WAYS - 1)))
+    told_apart_by = [c for c in ("value", "_v", "datetime") if c in rows.columns]
+    split = rows.withColumn("_way", F.pmod(F.xxhash64(*told_apart_by), F.lit(SPLIT_WAYS)).cast("int"))
+    return split.join(groups.withColumn("_way", ways), on=keys, how=how).drop("_way")
+
+
+def rank_brackets(df: DataFrame, keys: Sequence[str], v: Column, q: float, accuracy: int) -> DataFrame:
+    """Per group: the count ``_n`` and values ``_lo`` and ``_hi`` on either side of rank q."""
+    margin = 3.0 / accuracy
+    # Below this many values a group is small enough to take whole.
+    small = F.col("_n") < 4 * accuracy
+    stats = df.groupBy(*keys).agg(
+        F.count(v).alias("_n"),
+        F.min(v).alias("_min"),
+        F.max(v).alias("_max"),
+        F.percentile_approx(v, [max(q - margin, 0.0), min(q + margin, 1.0)], accuracy).alias("_br"),
+    )
+    return stats.select(
+        *keys,
+        "_n",
+        F.when(small, F.col("_min")).otherwise(F.col("_br")[0]).alias("_lo"),
+        F.when(small | F.lit(q + margin >= 1.0), F.col("_max")).otherwise(F.col("_br")[1]).alias("_hi"),
+    )
+
 
 def interpolate_rank(lower: Column, upper: Column, frac: Column) -> Column:
     """Linear interpolation between neighbouring order statistics.
@@ -64,31 +102,11 @@ def exact_group_quantile(
     if not keys:
         raise ValueError("exact_group_quantile needs at least one grouping key")
     v = F.col(value)
-    eps = 1.0 / accuracy
-    p_lo = max(q - 3 * eps, 0.0)
-    p_hi = min(q + 3 * eps, 1.0)
-    # Below this many values a group is small enough to take whole.
-    small = 4 * accuracy
-
-    stats = df.groupBy(*keys).agg(
-        F.count(v).alias("_n"),
-        F.min(v).alias("_min"),
-        F.max(v).alias("_max"),
-        F.percentile_approx(v, [p_lo, p_hi], accuracy).alias("_br"),
-    )
-    stats = stats.select(
-        *keys,
-        "_n",
-        F.when(F.col("_n") < small, F.col("_min")).otherwise(F.col("_br")[0]).alias("_lo"),
-        F.when((F.col("_n") < small) | F.lit(p_hi >= 1.0), F.col("_max"))
-        .otherwise(F.col("_br")[1])
-        .alias("_hi"),
-    )
+    stats = stored(rank_brackets(df, keys, v, q, accuracy), "brackets")
 
+    values = df.withColumn("_v", v).where(F.col("_v").isNotNull())
     labelled = (
-        df.select(*keys, v.alias("_v"))
-        .where(F.col("_v").isNotNull())
-        .join(stats.select(*keys, "_lo", "_hi"), on=keys, how="inner")
+        join_per_group(values, stats.select(*keys, "_lo", "_hi"), keys)
         .where(F.col("_v") <= F.col("_hi"))
         .select(*keys, F.when(F.col("_v") < F.col("_lo"), F.lit(None)).otherwise(F.col("_v")).alias("_cv"))
     )
@@ -110,16 +128,15 @@ def exact_group_quantile(
     frac = F.col("_r") - F.floor(F.col("_r"))
     a = F.col("_a._cv")
     b = F.col("_b._cv")
-    missed = F.col("_a").isNotNull() & (a.isNull() | b.isNull())
-    quant = F.when(
-        missed,
-        F.raise_error(F.lit("quantile bracket missed the target rank; raise the sketch accuracy")),
-    ).otherwise(interpolate_rank(a, b, frac).cast("double"))
+    quant = interpolate_rank(a, b, frac).cast("double")
     if midpoint_mean:
-        quant = F.when(~missed & (frac == 0.5), (a + b) / F.lit(2.0)).otherwise(quant)
-    found = picked.select(*keys, quant.alias(out))
-
-    return stats.select(*keys, F.col("_n").alias(count_out)).join(found, on=keys, how="left")
+        quant = F.when(frac == 0.5, (a + b) / F.lit(2.0)).otherwise(quant)
+    found = picked.select(*keys, quant.alias("_q"))
+    # A group with values must have a quantile; none means that its bracket missed the rank.
+    missed = F.raise_error(F.lit("quantile bracket missed the target rank; raise the sketch accuracy")).cast("double")
+    checked = F.when(F.col("_n") > 0, F.coalesce("_q", missed))
+    joined = stats.select(*keys, "_n").join(found, on=keys, how="left")
+    return stored(joined.select(*keys, F.col("_n").alias(count_out), checked.alias(out)), "quantiles")
 
 
 def inmemory_group_quantile(

@@ -24,6 +24,7 @@ from particula.operators.quantile import (
     approx_group_quantile,
     exact_group_quantile,
     inmemory_group_quantile,
+    join_per_group,
 )
 
 DEFAULT_POLLUTANT = "pm25"
@@ -61,15 +62,10 @@ def sensor_cutoffs(
     """Per (``by``, sensors_id): ``n_values`` and the ``cutoff`` quantile of ``value``.
 
     ``method`` is 'exact' (bounded-memory exact selection), 'inmemory'
-    (Spark's ``percentile``; each sensor's distinct values in one buffer),
-    'auto' (checks the largest sensor first and uses 'inmemory' only when
-    every sensor has at most ``4 * accuracy`` values, else 'exact') or
+    (Spark's ``percentile``; each sensor's distinct values in one buffer) or
     'approx' (one of the sensor's values within n/accuracy ranks).
     """
     keys = [*by, "sensors_id"]
-    if method == "auto":
-        largest = readings.groupBy(*keys).agg(F.count("value").alias("n")).agg(F.max("n")).collect()[0][0]
-        method = "inmemory" if (largest or 0) <= 4 * accuracy else "exact"
     if method == "exact":
         return exact_group_quantile(readings, keys, "value", quantile, accuracy=accuracy)
     if method == "inmemory":
@@ -82,12 +78,11 @@ def sensor_cutoffs(
 def attach_cutoffs(readings: DataFrame, cutoffs: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
     """Add each row's sensor ``cutoff``.
 
-    The cutoff table has one row per sensor, far smaller than the readings;
-    adaptive execution broadcasts it when its measured size allows and
-    otherwise splits a hot sensor's partition (skew join).
+    The cutoff table has one row per sensor. It is broadcast when its size
+    allows; otherwise each sensor's readings are split over several tasks.
     """
     keys = [*by, "sensors_id"]
-    return readings.join(cutoffs.select(*keys, "cutoff"), on=keys, how="inner")
+    return join_per_group(readings, cutoffs.select(*keys, "cutoff"), keys)
 
 
 def trim_outliers(readings_with_cutoff: DataFrame) -> DataFrame:
@@ -202,7 +197,7 @@ def zone_hourly_series(
 def trim_summary(readings: DataFrame, cutoffs: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
     """Per sensor: rows, NULL values, kept, trimmed, cutoff and largest value."""
     keys = [*by, "sensors_id"]
-    joined = readings.join(cutoffs.select(*keys, "cutoff"), on=keys, how="left")
+    joined = join_per_group(readings, cutoffs.select(*keys, "cutoff"), keys, how="left")
     v = F.col("value")
     c = F.col("cutoff")
     return joined.groupBy(*keys).agg(

@@ -94,7 +94,7 @@ class SeriesRefresh:
     """
 
     def __init__(
-        self, spark: SparkSession, lines: DataFrame, zones_map: DataFrame, store: str, *, method: str = "auto"
+        self, spark: SparkSession, lines: DataFrame, zones_map: DataFrame, store: str, *, method: str = "exact"
     ):
         self.spark = spark
         self.lines = lines
@@ -161,7 +161,7 @@ def _refresh_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 
 
 def refresh_series(
-    spark: SparkSession, tables_dir: str, store: str, *, through: dt.date | None = None, method: str = "auto"
+    spark: SparkSession, tables_dir: str, store: str, *, through: dt.date | None = None, method: str = "exact"
 ) -> DataFrame:
     """Apply every received day (up to ``through``) after the last finished one, in date order.
 
@@ -178,7 +178,7 @@ def refresh_series(
     return resolved_series(spark, store)
 
 
-def rerun_day(spark: SparkSession, tables_dir: str, store: str, day: dt.date, *, method: str = "auto") -> DataFrame:
+def rerun_day(spark: SparkSession, tables_dir: str, store: str, day: dt.date, *, method: str = "exact") -> DataFrame:
     """Recompute version ``day`` from the state of the day before and write it again."""
     lines, zones_map = _refresh_inputs(spark, tables_dir)
     refresh = SeriesRefresh(spark, lines, zones_map, store, method=method)

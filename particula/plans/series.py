@@ -9,6 +9,8 @@ read back, which also cuts the lineage for whatever reads it next. The
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,13 @@ from particula.sources import landing, tables
 
 
 def write_table(df: DataFrame, path: str, *, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Parquet and return the written table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet to a new folder under ``path`` and return the written table.
+
+    Every run has its own folder, so a later run never replaces files that an
+    earlier result still reads.
+    """
+    path = f"{path}/run-{uuid.uuid4().hex}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

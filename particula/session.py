@@ -11,8 +11,9 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -50,3 +51,14 @@ def output_path(spark: SparkSession, tables_dir: str, *parts: str) -> str:
     """Folder under the shared root for outputs derived from ``tables_dir``."""
     return "/".join([shared_root(spark), "particula", dataset_tag(tables_dir), *parts])
 
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared root and return the table read back.
+
+    Cuts the lineage and gives Spark the table's real size, so a small table
+    is broadcast and a large one is not.
+    """
+    path = f"{shared_root(df.sparkSession)}/particula/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

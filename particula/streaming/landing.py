@@ -83,7 +83,7 @@ def zone_hourly_series_stream(
 
 
 def run_append(
-    stream: DataFrame, path: str, checkpoint: str, *, max_wait_seconds: float | None = None
+    stream: DataFrame, path: str, checkpoint: str
 ) -> StreamingQuery:
     """Append ``stream`` to a Parquet file sink until the available input is consumed."""
     query = (
@@ -93,7 +93,7 @@ def run_append(
         .trigger(availableNow=True)
         .start(path)
     )
-    query.awaitTermination(max_wait_seconds)
+    query.awaitTermination()
     return query
 
 
@@ -109,28 +109,21 @@ def upsert_partitions(
     path: str,
     keys: Sequence[str],
     partition_col: str,
-    *,
-    deleted: DataFrame | None = None,
 ) -> None:
-    """Upsert ``batch`` rows (and delete ``deleted`` keys) in a partitioned Parquet table.
+    """Upsert ``batch`` rows in a partitioned Parquet table.
 
-    Only partitions holding a changed or deleted key are rewritten (dynamic
+    Only partitions holding a changed key are rewritten (dynamic
     partition overwrite); the merged rows are checkpointed to the shared
     checkpoint folder first, so the rewrite never reads the files it replaces.
     Applying the same batch twice leaves the table unchanged.
     """
     spark = batch.sparkSession
     keys = list(keys)
-    touched = batch.select(partition_col)
-    if deleted is not None:
-        touched = touched.unionByName(deleted.select(partition_col))
-    touched = touched.distinct()
+    touched = batch.select(partition_col).distinct()
     old = _read_if_present(spark, path)
     merged = batch
     if old is not None:
         kept = old.join(touched, on=partition_col, how="left_semi").join(batch.select(*keys), on=keys, how="left_anti")
-        if deleted is not None:
-            kept = kept.join(deleted.select(*keys), on=keys, how="left_anti")
         merged = kept.unionByName(batch).checkpoint()
     (
         merged.write.mode("overwrite")
@@ -138,23 +131,19 @@ def upsert_partitions(
         .partitionBy(partition_col)
         .parquet(path)
     )
-    if deleted is not None and old is not None:
-        # A partition left with no rows is not rewritten by dynamic overwrite;
-        # write it empty-of-keys by rewriting from the merged rows only when needed.
-        emptied = touched.join(merged.select(partition_col).distinct(), on=partition_col, how="left_anti")
-        if emptied.limit(1).count() > 0:
-            remaining = spark.read.parquet(path).join(emptied, on=partition_col, how="left_anti").checkpoint()
-            remaining.write.mode("overwrite").partitionBy(partition_col).parquet(path)
 
 
 def run_upsert_by_hour(
-    stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str], *, max_wait_seconds: float | None = None
+    stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str]
 ) -> StreamingQuery:
     """Update-mode aggregation merged into ``path``, partitioned by the UTC day of ``datetime``."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("day", utc_date(F.col("datetime")))
-        upsert_partitions(rows, path, keys, "day")
+        rows = batch.withColumn("day", utc_date(F.col("datetime"))).persist()
+        try:
+            upsert_partitions(rows, path, keys, "day")
+        finally:
+            rows.unpersist()
 
     query = (
         stream.writeStream.outputMode("update")
@@ -163,5 +152,5 @@ def run_upsert_by_hour(
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination(max_wait_seconds)
+    query.awaitTermination()
     return query

@@ -109,3 +109,41 @@ def test_approx_cutoffs_rank_bound(spark, data_root):
         assert cutoff in vals
         at_or_below = sum(1 for v in vals if v <= cutoff)
         assert 0.98 * n <= at_or_below <= n
+
+
+@pytest.mark.parametrize("low, high", [(5.0, 6.0), (99.9, 100.0)])
+def test_bracket_that_misses_the_rank_fails(spark, monkeypatch, low, high):
+    from pyspark.errors import PySparkException
+
+    from particula.operators import quantile
+
+    def wrong(df, keys, v, q, accuracy):
+        return df.groupBy(*keys).agg(F.count(v).alias("_n")).select(*keys, "_n", F.lit(low).alias("_lo"), F.lit(high).alias("_hi"))
+
+    monkeypatch.setattr(quantile, "rank_brackets", wrong)
+    df = spark.range(101).select(F.lit(1).alias("g"), F.col("id").cast("double").alias("v"))
+    with pytest.raises(PySparkException):
+        exact_group_quantile(df, ["g"], "v", 0.5).collect()
+
+
+def test_large_cutoff_table_still_splits_a_sensor(spark, data_root):
+    import os
+
+    from particula.plans import series
+
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    usual, adaptive = spark.conf.get(threshold), "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    expected = {tuple(r) for r in series.pooled_hourly_series(spark, os.path.join(data_root, "sf0.001")).collect()}
+    spark.conf.set(threshold, "-1")
+    spark.conf.set(adaptive, "-1")
+    try:
+        df = series.pooled_hourly_series(spark, os.path.join(data_root, "sf0.001"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        found = {tuple(r) for r in df.collect()}
+    finally:
+        spark.conf.set(threshold, usual)
+        spark.conf.unset(adaptive)
+    assert "hashpartitioning(sensors_id#" in plan and "_way" in plan
+    by_sensor_alone = [line for line in plan.splitlines() if "hashpartitioning(sensors_id#" in line and line.split("hashpartitioning(")[1].count("#") == 1]
+    assert not by_sensor_alone and plan.count("air_readings") <= 1
+    assert {t: round(v, 9) for t, v in found} == {t: round(v, 9) for t, v in expected}

@@ -206,7 +206,7 @@ class PopulationScaler(Estimator, _HasInputCols, DefaultParamsReadable, DefaultP
         for c in cols:
             s = row[f"s_{c}"]
             scales.append(1.0 if s is None or s == 0.0 else float(s))
-        return self._copyValues(PopulationScalerModel(inputCols=cols, means=means, scales=scales))
+        return PopulationScalerModel(inputCols=cols, means=means, scales=scales)
 
 
 class PopulationScalerModel(Model, _HasInputCols, DefaultParamsReadable, DefaultParamsWritable):

@@ -45,7 +45,8 @@ def landing(scratch_dir):
 def test_binds_by_name_and_reports(spark, landing):
     lines, files = read_landing_csv(spark, landing)
     status = {os.path.basename(r["file_path"]): (r["status"], r["reason"]) for r in files.collect()}
-    assert status == {"a.csv": ("accepted", None), "b.csv": ("accepted", None), "c.csv": ("rejected", "no_parameter")}
+    assert status == {"a.csv": ("accepted", None), "b.csv": ("accepted", None), "c.csv": ("rejected", "no_parameter"),
+                      "empty.csv": ("rejected", "empty")}
     typed = typed_csv_readings(lines)
     assert typed.count() == 9
     b_rows = typed.where(F.col("sensors_id") == 2).orderBy("datetime").collect()
@@ -117,3 +118,34 @@ def test_csv_folder_without_readable_file_raises(spark, scratch_dir):
     _write(f"{root}/c.csv", "foo,bar\n1,2\n")
     with pytest.raises(RuntimeError):
         series_from_csv_folder(spark, root)
+
+
+def test_quoted_headers_short_records_and_line_breaks(spark, scratch_dir):
+    # Deliberately irregular text, made up for the test.
+    root = os.path.join(scratch_dir, "irregular")
+    _write(f"{root}/q.csv", '"location","sensors_id","datetime","parameter","value"\r\n"Park\n""North"", gate",1,2024-06-01T00:00:00Z,pm25,n/a\r\n\r\nB,2,2024-06-01T00:00:00Z,pm25')
+    lines, files = read_landing_csv(spark, root)
+    assert [r["status"] for r in files.collect()] == ["accepted"]
+    rows = sorted(typed_csv_readings(lines).select("sensors_id", "location", "value").collect())
+    assert [tuple(r) for r in rows] == [(1, 'Park\n"North", gate', None), (2, "B", None)]
+
+
+def test_train_from_csv_files(spark, scratch_dir):
+    import math
+
+    from particula.plans.forecast import ForestSettings, train_from_csv
+
+    readings = ["sensors_id,datetime,parameter,value"] + [f"1,2024-06-{1 + h // 24:02d}T{h % 24:02d}:10:00Z,pm25,{10 + h % 24}" for h in range(300)]
+    weather = ["datetime,temperature,humidity,windspeed,precip,winddir"] + [f"2024-06-{1 + h // 24:02d}T{h % 24:02d}:00,{h % 24},50,,0,90" for h in range(300)]
+    _write(f"{scratch_dir}/readings/a.csv", "\n".join(readings))
+    _write(f"{scratch_dir}/readings/none.csv", "")
+    _write(f"{scratch_dir}/weather.csv", "\n".join(weather))
+    where = f"{scratch_dir}/readings", f"{scratch_dir}/weather.csv"
+    # No hour has a wind speed, so that feature is left out.
+    predictions, files = train_from_csv(spark, *where, f"{scratch_dir}/out", settings=ForestSettings(num_trees=3, max_depth=4))
+    rows = predictions.collect()
+    assert len(rows) == 60 and all(math.isfinite(r["prediction"]) for r in rows)
+    assert {r["reason"] for r in files.collect()} == {None, "empty"}
+    assert os.path.isdir(f"{scratch_dir}/out/model") and os.path.isdir(f"{scratch_dir}/out/holdout_csv")
+    with pytest.raises(ValueError):
+        train_from_csv(spark, *where, f"{scratch_dir}/other", target="temperature")

@@ -58,7 +58,7 @@ def pretoken_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     start[after - 1] = True
     start[after[points[after - 1] == 0x20]] = False
     quote = np.flatnonzero(start & (points == ord("'")))
-    for ends in ("s", "t", "m", "d", "re", "ve", "ll"):
+    for ends in ("s", "t", "m", "d", "re", "ve", "ll") if len(quote) else ():
         hit = quote[quote + len(ends) < n]
         for k, letter in enumerate(ends, 1):
             hit = hit[(points[hit + k] == ord(letter)) & ~row_start[hit + k]]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from particula.llm.storage import written
+from particula.llm.storage import discard, written
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -35,5 +35,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         now = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before or now[0] == 0:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
-        before = now
+        before, last = now, edges
         edges = written(_small_star(_large_star(edges).distinct()).distinct(), "edges")
+        discard(last)

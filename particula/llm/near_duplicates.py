@@ -25,14 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from particula.llm.components import connected_components
-from particula.llm.storage import written
-from particula.llm.wordhash import row_slices, shingle_hashes, text_buffer, word_hashes
+from particula.llm.storage import discard, written
+from particula.llm.wordhash import mix, row_slices, shingle_hashes, text_buffer, word_hashes
 
 HISTOGRAM_BITS = 20
 HISTOGRAM_PARTS = 8
 NEIGHBOURS = 3
 SPLIT_ABOVE = 50_000
 
+#: Bits of the bitmap that tells which documents' sets are needed.
+NEEDED_BITS = 26
+
 _BUCKET = np.uint64(64 - HISTOGRAM_BITS)
 _ROWS_OUT = 200_000
 
@@ -200,9 +203,31 @@ def _neighbours(percent: int):
     return neighbours
 
 
-def _set_rows(size: int):
+def _place(docs: np.ndarray) -> np.ndarray:
+    return mix(docs.astype(np.int64).view(np.uint64)) >> np.uint64(64 - NEEDED_BITS)
+
+
+def _bits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = np.unique(_place(batch.column(0).to_numpy(zero_copy_only=False))).astype(np.int64)
+        yield pa.record_batch([pa.array(places >> 6), pa.array(np.int64(1) << (places & 63))], ["word", "bits"])
+
+
+def _needed(docs: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with a bit for every document in `docs`, and few others."""
+    words = docs.mapInArrow(_bits, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (NEEDED_BITS - 6), np.int64)
+    bitmap[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bitmap
+
+
+def _set_rows(size: int, needed):
+    """Sets of the needed documents. A document that shares its bit with one gives a spare row."""
+
     def set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            places = _place(batch.column(0).to_numpy(zero_copy_only=False)).astype(np.int64)
+            batch = batch.filter(pa.array((needed.value[places >> 6] >> (places & 63) & 1).astype(bool)))
             for i, hashes, at in _sets(batch.column(1), size):
                 sets = [np.unique(hashes[at[k] : at[k + 1]]).tobytes() for k in range(len(at) - 1)]
                 yield pa.record_batch([batch.column(0).slice(i, len(sets)), pa.array(sets, pa.binary())], ["doc", "members"])
@@ -255,8 +280,7 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
         "shared-prefixes",
     )
     sets = written(
-        texts.join(shared.select("doc").distinct(), "doc", "left_semi").select("doc", "text")
-        .mapInArrow(_set_rows(words), "doc long, members binary"),
+        texts.mapInArrow(_set_rows(words, spark.sparkContext.broadcast(_needed(shared.select("doc")))), "doc long, members binary"),
         "candidate-sets",
     )
 
@@ -278,6 +302,7 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
         .withColumn("component", F.coalesce("component", "doc")),
         "placed-prefixes",
     )
+    discard(shared)
     a, b = placed.alias("a"), placed.alias("b")
     apart = (
         a.join(
@@ -293,6 +318,7 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     equal = members.join(copies, "digest").select(F.col("doc").alias("a"), F.col("least").alias("b"))
     links = stars.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(apart)).union(equal)
     groups = connected_components(links).withColumnRenamed("node", "doc")
+    discard(sets, tried, placed)
     return members.join(groups, "doc", "left").select(
         F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
     )

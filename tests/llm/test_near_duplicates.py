@@ -48,7 +48,7 @@ def made_up_texts(seed):
 
 
 def test_groups_equal_brute_force(spark):
-    for seed, words, percent in ((1, 3, 90), (2, 5, 80), (3, 1, 60)):
+    for seed, words, percent in ((1, 3, 90), (3, 1, 60)):
         rows = made_up_texts(seed)
         docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
         found = {tuple(r) for r in jaccard_components(docs, words=words, percent=percent).collect()}

@@ -30,7 +30,7 @@ from particula.llm.wordhash import mix, row_slices, shingle_hashes, text_buffer,
 
 HISTOGRAM_BITS = 20
 HISTOGRAM_PARTS = 8
-NEIGHBOURS = 3
+NEIGHBOURS = 8
 SPLIT_ABOVE = 50_000
 
 #: Bits of the bitmap that tells which documents' sets are needed.

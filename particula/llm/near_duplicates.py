@@ -279,15 +279,18 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
         .mapInArrow(_neighbours(percent), f"gram long, doc long, size long, place long, parity long, {near}"),
         "shared-prefixes",
     )
-    sets = written(
-        texts.mapInArrow(_set_rows(words, spark.sparkContext.broadcast(_needed(shared.select("doc")))), "doc long, members binary"),
-        "candidate-sets",
-    )
 
     def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs that link. Only documents in `pairs`, a written table, have their sets built."""
+        needed = _needed(pairs.select(F.explode(F.array("a", "b")).alias("doc")))
+        sets = written(
+            texts.mapInArrow(_set_rows(words, spark.sparkContext.broadcast(needed)), "doc long, members binary"), "candidate-sets"
+        )
         first = sets.select(F.col("doc").alias("a"), F.col("members").alias("x"))
         second = sets.select(F.col("doc").alias("b"), F.col("members").alias("y"))
-        return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(_links(percent), "a long, b long")
+        links = written(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(_links(percent), "a long, b long"), "links")
+        discard(sets)
+        return links
 
     beside = F.explode(F.array(*(f"near{k}" for k in range(1, NEIGHBOURS + 1))))
     tried = written(
@@ -304,21 +307,23 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     )
     discard(shared)
     a, b = placed.alias("a"), placed.alias("b")
-    apart = (
+    apart = written(
         a.join(
             b,
             (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc") < F.col("b.doc")) & (F.col("a.component") != F.col("b.component"))
             & _may_link(F.col("a.size"), F.col("b.size"), F.col("a.place"), F.col("b.place"),
                         F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))), percent),
         )
-        .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct().join(tried, ["a", "b"], "left_anti")
+        .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"),
+        "other-pairs",
     )
+    discard(tried, placed)
     members = described.where("doc is not null").select("doc", "size", "digest")
     copies = members.where("size > 0").groupBy("digest").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1")
     equal = members.join(copies, "digest").select(F.col("doc").alias("a"), F.col("least").alias("b"))
     links = stars.select(F.col("node").alias("a"), F.col("component").alias("b")).union(verified(apart)).union(equal)
     groups = connected_components(links).withColumnRenamed("node", "doc")
-    discard(sets, tried, placed)
+    discard(apart)
     return members.join(groups, "doc", "left").select(
         F.col("doc").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
     )

@@ -1,4 +1,10 @@
-"""Full texts of short public licences, keyed by their SPDX identifiers."""
+"""Full texts of public licences, keyed by their SPDX identifiers.
+
+Short ones stand here, long ones in `license_files`, as their publishers give them out.
+"""
+
+import re
+from pathlib import Path
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
 
@@ -42,3 +48,23 @@ Permission is granted to anyone to use this software for any purpose, including
 
 3. This notice may not be removed or altered from any source distribution.""",
 }
+
+
+def license_files() -> dict[str, str]:
+    """The long licences, with titles and appendices."""
+    return {file.stem: file.read_text() for file in sorted((Path(__file__).parent / "license_files").glob("*.txt"))}
+
+
+def published_forms() -> list[tuple[str, str]]:
+    """Identifier and text of every licence in each form that projects ship.
+
+    Long licences come with or without the appendix on how to apply them, BSD conditions with or
+    without numbers, the ISC grant with "and" or "and/or", and MIT with or without a remark on its
+    next paragraph.
+    """
+    end = "END OF TERMS AND CONDITIONS"
+    forms = [*LICENSES.items(), *license_files().items()]
+    forms += [(name, text[: text.index(end) + len(end)]) for name, text in forms if end in text]
+    forms += [(name, re.sub(r"(?m)^\d\. ", "", text)) for name, text in LICENSES.items() if name.startswith("BSD")]
+    forms.append(("ISC", LICENSES["ISC"].replace("and/or", "and")))
+    return [*forms, ("MIT", LICENSES["MIT"].replace("permission notice shall", "permission notice (including the next paragraph) shall"))]

@@ -20,8 +20,13 @@ from particula.llm.storage import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents in which a language can be recognised."""
+    """Keep documents in which a language can be recognised.
+
+    Where no labels teach any language, that is every document with a letter.
+    """
     model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(predicted_language("text", model, spark)["lang"] != UNKNOWN)
 
 

@@ -1,8 +1,20 @@
-"""Stages of the corpus pipeline on tables without labels. Texts are made up."""
+"""Stages of the corpus pipeline on tables without labels and with repeated rows. Texts are made up."""
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, without_exact_copies, without_near_copies
 
 
 def test_documents_without_labels_stay(spark):
     docs = spark.createDataFrame([(1, "the house", None), (2, " 12 !", None), (3, None, None), (4, "漢字", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in known_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_repeated_rows_are_copies_and_other_texts_stay(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    rows = [(1, "same"), (1, "same"), (2, "copied"), (2, "only here"), (3, "copied"), (4, long), (4, long + " end"), (4, "another one"), (5, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    once = without_exact_copies(spark, docs, "")
+    assert sorted(r.text for r in once.collect()) == sorted({text for _, text in rows})
+    for table in (docs, once):
+        left = sorted(r.text for r in without_near_copies(spark, table, "").collect())
+        assert [t for t in left if t not in (long, long + " end")] == ["alone", "another one", "copied", "only here", "same"]
+        assert len(left) == 6

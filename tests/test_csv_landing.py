@@ -82,6 +82,19 @@ def test_file_with_over_long_rows_is_rejected(spark, scratch_dir):
     assert [os.path.basename(r["file_path"]) for r in lines.collect()] == ["ok.csv"]
 
 
+def test_unnamed_and_very_many_columns(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "columns")
+    many = ",".join(f"x{k}" for k in range(50))
+    _write(f"{root}/index.csv", ",sensors_id,datetime,parameter,value\n0,1,2024-06-01T00:00:00Z,pm25,5\n")
+    _write(f"{root}/last.csv", "sensors_id,datetime,parameter,value,,\n2,2024-06-01T00:00:00Z,pm25,6,a,b\n")
+    _write(f"{root}/many.csv", f"sensors_id,{many},parameter,value\n3,{many},pm25,7\n")
+    _write(f"{root}/long.csv", f"sensors_id,{many},parameter,value\n4,{many},pm25,8,extra\n")
+    lines, files = read_landing_csv(spark, root)
+    assert {os.path.basename(r["file_path"]): r["reason"] for r in files.collect()} == {
+        "index.csv": None, "last.csv": None, "many.csv": None, "long.csv": "too_many_fields"}
+    assert {(r["sensors_id"], r["parameter"], r["value"]) for r in lines.collect()} == {("1", "pm25", "5"), ("2", "pm25", "6"), ("3", "pm25", "7")}
+
+
 def test_quoted_fields_keep_commas(spark, scratch_dir):
     root = os.path.join(scratch_dir, "quoted")
     _write(f"{root}/q.csv", 'location,sensors_id,datetime,parameter,value\n"Park, North",1,2024-06-01T00:00:00Z,pm25,5\n')

@@ -249,6 +249,12 @@ def _links(percent: int):
     return links
 
 
+def in_several_components(placed: DataFrame) -> DataFrame:
+    """The postings of shingles whose documents do not all lie in one component."""
+    ends = placed.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return placed.join(ends.where("least < most").select("gram"), "gram", "left_semi")
+
+
 def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
 
@@ -306,7 +312,7 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
         "placed-prefixes",
     )
     discard(shared)
-    a, b = placed.alias("a"), placed.alias("b")
+    a, b = in_several_components(placed).alias("a"), placed.alias("b")
     apart = written(
         a.join(
             b,

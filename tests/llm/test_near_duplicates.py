@@ -3,7 +3,7 @@
 import random
 import re
 
-from particula.llm.near_duplicates import jaccard_components
+from particula.llm.near_duplicates import in_several_components, jaccard_components
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -60,3 +60,8 @@ def test_empty_table_and_clashing_columns(spark):
     assert jaccard_components(empty).collect() == []
     docs = spark.createDataFrame([(2, "a b", 1, 1), (1, "A b", 1, None)], "doc_id long, text string, component_id int, doc int")
     assert {tuple(r) for r in jaccard_components(docs).collect()} == {(1, 1, 1), (2, 1, 1)}
+
+
+def test_shingles_within_one_component_are_not_joined_again(spark):
+    placed = spark.createDataFrame([(7, d, 1) for d in range(1, 50)] + [(8, 1, 1), (8, 60, 60)], "gram long, doc long, component long")
+    assert {tuple(r) for r in in_several_components(placed).collect()} == {(8, 1, 1), (8, 60, 60)}

@@ -2,8 +2,10 @@
 
 Each tree gives a vector a long string of sign bits and keeps the strings sorted, so all vectors
 that share a prefix lie side by side. A query descends to its longest match in every tree. Then
-all trees ascend together, one bit at a time, until enough entries share the prefix. Those
-candidates are scored exactly. Vectors are dealt to blocks of bounded size, each with its own
+all trees ascend together, one bit at a time, until enough entries for the block's size share the
+prefix. Those candidates are scored exactly. Sign bits tell angles, so before hashing each vector
+gets one more component that makes all of a block equally long: then the largest inner product has
+the smallest angle. Vectors are dealt to blocks of bounded size, each with its own
 forest, and the best of all blocks are kept.
 """
 
@@ -17,7 +19,9 @@ from pyspark.sql import functions as F
 BLOCK_VECTORS = 16_384
 BLOCK_QUERIES = 4_096
 TREES = 32
+#: The ascent ends at so many entries over all trees: at least this number, and this many for each vector of the block.
 ENTRIES = 8_000
+ENTRIES_PER_VECTOR = 1.5
 STRING_BITS = 32
 
 
@@ -28,12 +32,20 @@ def hash_strings(vectors: np.ndarray, trees: int) -> np.ndarray:
     return np.packbits(signs, axis=2).view(">u4")[:, :, 0].astype(np.int64).T
 
 
+def equally_long(vectors: np.ndarray) -> np.ndarray:
+    """The vectors with one more component, which brings each to the length of the longest."""
+    squares = (vectors / np.abs(vectors).max()) ** 2
+    missing = squares.sum(axis=1).max() - squares.sum(axis=1)
+    return np.column_stack([vectors / np.abs(vectors).max(), np.sqrt(np.maximum(missing, 0))])
+
+
 def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int, entries: int = ENTRIES, trees: int = TREES):
     """The best `k` candidates of one block for each query: query ids, vector ids, scores."""
-    strings = hash_strings(vectors, trees)
+    strings = hash_strings(equally_long(vectors), trees)
+    entries = max(entries, ENTRIES_PER_VECTOR * len(vectors))
     order = np.argsort(strings, axis=1)
     strings = np.take_along_axis(strings, order, axis=1)
-    wanted = hash_strings(queries, trees)
+    wanted = hash_strings(np.column_stack([queries, np.zeros(len(queries))]), trees)
     low = np.zeros((len(queries), trees), np.int64)
     high = np.full((len(queries), trees), len(vectors))
     open_ = np.ones(len(queries), bool)

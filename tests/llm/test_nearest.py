@@ -1,8 +1,9 @@
 """The hash-prefix forest against brute force."""
 
 import numpy as np
+import pytest
 
-from particula.llm.nearest import nearest_neighbours, search_block
+from particula.llm.nearest import BLOCK_VECTORS, nearest_neighbours, search_block
 
 
 def test_recall_on_random_vectors():
@@ -19,6 +20,21 @@ def test_recall_on_random_vectors():
     assert hits >= 0.9 * best.size
 
 
+@pytest.mark.parametrize("spread", [0.0, 0.3, 0.5, 1.0])
+def test_recall_on_full_blocks_and_unequal_lengths(spread):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((BLOCK_VECTORS, 64))
+    vectors *= (np.exp(spread * rng.standard_normal(len(vectors))) / np.linalg.norm(vectors, axis=1))[:, None]
+    ids = np.arange(len(vectors))
+    asked = ids[::100]
+    query, found, _ = search_block(vectors, ids, vectors[asked], asked, 20)
+    products = vectors[asked] @ vectors.T
+    products[np.arange(len(asked)), asked] = -np.inf
+    best = np.argsort(-products, axis=1)[:, :20]
+    hits = sum(len(np.intersect1d(found[query == q], b)) for q, b in zip(asked, best, strict=True))
+    assert hits >= 0.9 * best.size
+
+
 def test_ties_odd_vectors_and_small_tables(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 4)]) for i in range(300)]

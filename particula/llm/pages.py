@@ -26,7 +26,7 @@ BLOCKS = frozenset(
     " h1 h2 h3 h4 h5 h6 header hr html label legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
 )
 #: Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|title|svg|math|iframe|object|canvas|audio|video|textarea"
+HIDDEN = "script|style|noscript|template|title|svg|iframe|object|canvas|audio|video|textarea"
 PLAIN_LEAVES = frozenset("p h1 h2 h3 h4 h5 h6".split())
 #: Opening one of these closes an open one of the listed elements, up to the nearest barrier.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -48,7 +48,8 @@ TAGS = ("article", "main", "nav", "header", "footer", "aside", "form", "section"
 FEATURES = {name: k for k, name in enumerate(("always", *(f"tag {t}" for t in TAGS), *(f"hint {h}" for h in HINTS), "mostly links"))}
 
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
+    rf"|<(?P<hidden>{HIDDEN})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
     re.IGNORECASE | re.DOTALL,
 )
@@ -72,7 +73,7 @@ def _element(tag: str, attributes: str) -> tuple[tuple[int, ...], int]:
     found, mark = {FEATURES["always"], FEATURES[f"tag {kind}"]}, -1
     for name, value in ATTRIBUTE.findall(attributes):
         if name.lower() == "data-main":
-            mark = int(value.strip("\"'"))
+            mark = {"0": 0, "1": 1}.get(value.strip("\"'"), -1)
             continue
         found |= {FEATURES[f"hint {HINT_OF[w.lower()]}"] for w in WORD.findall(value) if w.lower() in HINT_OF}
     return tuple(sorted(found)), mark
@@ -196,7 +197,8 @@ def marginals(forest: Forest, weights: np.ndarray, pairs: np.ndarray) -> tuple[n
 def fit_content_model(pages: list[str], *, steps: int = 400, rate: float = 0.3, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
     """Learn node and pair weights from pages whose elements carry `data-main` marks.
 
-    Elements without a mark of their own or inherited count as not main text.
+    A mark is 1 for main text and 0 for other text; other values are no marks. Elements without a
+    mark of their own or inherited count as not main text.
     """
     trees = [parse_page(page) for page in pages]
     forest = Forest.of(trees)

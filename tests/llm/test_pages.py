@@ -48,3 +48,13 @@ def test_text_of_pages(spark):
     found = {r.page_id: r.found for r in spark.createDataFrame(rows, "page_id long, html string, text string").select("page_id", main_text("html").alias("found")).collect()}
     for i, (html, text) in enumerate(pages.items()):
         assert text is None or found[i] == text, html
+
+
+def test_formulas_self_closing_drawings_and_foreign_marks(spark):
+    pages = {
+        "<article><p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.<p>Next": "So x=2 holds.\n\nNext",
+        "<article><p>One <svg class='a>b' width=\"5\"/>two<p>Three <svg><path d='M0'/><text>no</text></svg>four": "One two\n\nThree four",
+        "<article data-main='app'><p>One<div data-main=''><p>Two</div></article>": "One\n\nTwo",
+    }
+    found = spark.createDataFrame([(h,) for h in pages], "html string").select("html", main_text("html").alias("found")).collect()
+    assert {r.html: r.found for r in found} == pages

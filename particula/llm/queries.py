@@ -16,6 +16,7 @@ from particula.llm.near_duplicates import jaccard_components
 from particula.llm.nearest import nearest_neighbours
 from particula.llm.packing import pack_pieces, token_pieces, tokenizer_path
 from particula.llm.pages import main_text
+from particula.llm.whitening import fit_whitening, whitened
 
 TOKENIZER = "byte_bpe_50k.json"
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
@@ -79,3 +80,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every page."""
     texts = table(spark, tables_dir, "pages").select("page_id", "url", main_text("html").alias("text"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the 16 strongest whitened components of the distinct vectors."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return whitened(vectors, fit_whitening(vectors, components=16))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from particula.llm.pretokens import coder
+from particula.llm.pretokens import PretokenCoder, coder
 from particula.llm.storage import written
 from particula.llm.wordhash import row_slices, text_buffer
 
@@ -74,14 +74,17 @@ def packing_plan(counts: dict[int, int], capacity: int) -> list[tuple[int, int,
     return plan
 
 
-def token_pieces(docs: DataFrame, *, tokenizer_file: str, window: int = 1024, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, *, tokenizer_file: str, window: int = 1024, end_id: int = 0, coder: Callable[[str], PretokenCoder] = coder
+) -> DataFrame:
     """Tokenise documents, end each with `end_id`, and cut them into pieces of at most `window`.
 
     `docs` has `doc_id` and `text`; other columns are ignored. A null text is empty and gives one
     piece that holds only the end. Returns one row per piece: `doc_id`, `start` (ids of the
     document before it), `length`, `doc_tokens` (with the end), `ids` (little-endian unsigned
     32-bit), and the piece's rank `nth` among those of its length in one `task`. The table is
-    written once, so ranks never change. `tokenizer_file` must be readable on every executor.
+    written once, so ranks never change. `tokenizer_file` must be readable on every executor;
+    `coder` makes this kind of file's coder.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +120,10 @@ def token_pieces(docs: DataFrame, *, tokenizer_file: str, window: int = 1024, en
     return written(texts.mapInArrow(cut, PIECES), "pieces")
 
 
-def pack_pieces(pieces: DataFrame, *, window: int = 1024) -> DataFrame:
-    """Give every piece its `sequence_id` and `offset`.
+def pack_pieces(
+    pieces: DataFrame, *, window: int = 1024, planner: Callable[[dict[int, int], int], list[tuple[int, int, int, int, int]]] = packing_plan
+) -> DataFrame:
+    """Give every piece its `sequence_id` and `offset`, by the plan that `planner` makes.
 
     `pieces` has the columns `length`, `task` and `nth` of `token_pieces`, and any others, which
     stay. Pieces of a sequence lie next to each other from offset 0. The driver sees one count per
@@ -129,7 +134,7 @@ def pack_pieces(pieces: DataFrame, *, window: int = 1024) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     ranks = per_task.select("length", "task", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     counts = {r.length: r.n for r in per_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    plan = np.array(sorted(packing_plan(counts, window)), np.int64).reshape(-1, 5).T
+    plan = np.array(sorted(planner(counts, window)), np.int64).reshape(-1, 5).T
     shared = spark.sparkContext.broadcast((plan[0] << 44 | plan[1], *plan))
 
     @F.pandas_udf("sequence_id long, offset long")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from particula.llm.best_fit import best_fit_plan
 from particula.llm.exact_duplicates import exact_duplicates
 from particula.llm.language import fit_language_model, predicted_language
 from particula.llm.mixing import mix_sources
@@ -17,8 +18,10 @@ from particula.llm.nearest import nearest_neighbours
 from particula.llm.packing import pack_pieces, token_pieces, tokenizer_path
 from particula.llm.pages import main_text
 from particula.llm.whitening import fit_whitening, whitened
+from particula.llm.wordpieces import word_coder
 
 TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -86,3 +89,12 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vector on the 16 strongest whitened components of the distinct vectors."""
     vectors = table(spark, tables_dir, "embeddings")
     return whitened(vectors, fit_whitening(vectors, components=16))
+
+
+def best_fit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document lies in as few sequences of 4096 tokens as possible, cut only if longer."""
+    docs = table(spark, tables_dir, "documents")
+    pieces = token_pieces(docs, tokenizer_file=tokenizer_path(WORD_TOKENIZER), window=4096, end_id=1, coder=word_coder)
+    placed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), window=4096, planner=best_fit_plan)
+    piece = F.expr("start div 4096").cast("int").alias("piece")
+    return placed.select("doc_id", piece, "start", F.col("length").cast("long"), "ids_crc32", "sequence_id", "offset")

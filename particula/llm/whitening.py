@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from particula.llm.storage import discard, written
 
 STEPS_PER_UNIT = 64
-ORIGIN = 1_000_000
 
 #: Rows whose bit planes are counted at once.
 BLOCK_ROWS = 1 << 15

@@ -1,7 +1,7 @@
 """Vectorised word and shingle hashing over Arrow text columns.
 
 A word is a run of bytes other than ASCII white space (`[^\\x20\\x09-\\x0D]+`), with A-Z
-lower-cased. Texts are hashed straight from the column's UTF-8 buffer, a few megabytes at a
+lower-cased. Texts are hashed straight from the column's UTF-8 buffer, a megabyte or so at a
 time, so no Python string is made for any word.
 """
 
@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -51,26 +51,31 @@ def row_slices(offsets: np.ndarray, most: int = SLICE_BYTES) -> Iterator[tuple[i
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One 64-bit hash per word, in order, and the offsets of each row's words among them."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which bytes belong to words, where words start, and the offsets of each row's words among them."""
     inside = ~_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < len(data)]
     begins[firsts] = inside[firsts]
     starts = np.flatnonzero(begins)
+    return inside, starts, np.searchsorted(starts, offsets)
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One 64-bit hash per word, in order, and the offsets of each row's words among them."""
+    inside, starts, rows = word_bounds(data, offsets)
     if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data)))) if starts[0] == 0 else (
-        np.arange(len(data)) - np.repeat(np.append(0, starts), np.diff(np.concatenate(([0], starts, [len(data)]))))
-    )
+        return np.zeros(0, np.uint64), rows
+    place = np.arange(len(data), dtype=np.int32)
+    place -= np.repeat(np.append(0, starts), np.diff(np.concatenate(([0], starts, [len(data)])))).astype(np.int32)
     powers = np.full(int(place.max()) + 1, _BASE, np.uint64)
     powers[0] = 1
     np.multiply.accumulate(powers, out=powers)
-    terms = np.where(inside, _BYTE_CODES[_LOWER[data]] * powers[place], np.uint64(0))
-    return mix(np.add.reduceat(terms, starts)), np.searchsorted(starts, offsets)
+    terms = _BYTE_CODES[_LOWER[data]]
+    terms *= powers[place]
+    terms[~inside] = 0
+    return mix(np.add.reduceat(terms, starts)), rows
 
 
 def shingle_hashes(words: np.ndarray, offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

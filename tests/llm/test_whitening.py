@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from particula.llm.whitening import ORIGIN, cross_products, fit_whitening, whitened
+from particula.llm.whitening import cross_products, fit_whitening, whitened
 
 
 @pytest.mark.parametrize("least, most, shape", [(-70, 70, (1000, 5)), (-(2**61), 2**61, (100, 3)), (0, 1, (3, 2)), (5, 9, (64, 1))])
@@ -26,7 +26,7 @@ def test_whitening_equals_brute_force(spark):
     odd = [None, [], [1.0] * 5 + [None], [1.0] * 5 + [float("nan")], [float("-inf")] * 6, [1.0, 2.0]]
     rows += [(1000 + k, v, None, None) for k, v in enumerate(odd)]
     found = whitened_rows(spark.createDataFrame(rows, "vec_id long, embedding array<double>, n string, component int").repartition(7), components=4)
-    x = [[int(np.floor(64 * c)) + ORIGIN for c in v] for v in values]
+    x = [[int(np.floor(64 * c)) + 1_000_000 for c in v] for v in values]
     distinct = [list(v) for v in set(map(tuple, x))]
     n, sums = len(distinct), np.sum(np.array(distinct, dtype=object), axis=0)
     apart = np.array(distinct, float) - (sums / n).astype(float)

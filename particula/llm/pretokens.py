@@ -15,7 +15,9 @@ import numpy as np
 import pyarrow as pa
 
 LETTER, NUMBER, SPACE, SIGN = range(4)
-CACHED = 400_000
+CACHED = 150_000
+#: The control string of byte-level BPE files. Standing in a text, it has one id of its own.
+CONTROL = "<|endoftext|>"
 
 
 @cache
@@ -71,13 +73,14 @@ def pretoken_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
 
 
 def byte_ranks(tokenizer_file: str) -> dict[bytes, int]:
-    """The ids of a byte-level BPE tokenizer file, keyed by the bytes they stand for.
+    """The ids of a byte-level BPE tokenizer file, its control strings included, keyed by the bytes they stand for.
 
     Such files spell printable Latin-1 bytes as themselves and the others, in order, as the
     characters from U+0100 on.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
+        file = json.load(f)
+    vocabulary = file["model"]["vocab"] | {added["content"]: added["id"] for added in file["added_tokens"]}
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     other = [b for b in range(256) if b not in plain]
     spelt = {chr(b): b for b in plain} | {chr(0x100 + k): b for k, b in enumerate(other)}
@@ -91,11 +94,10 @@ class PretokenCoder:
         import tiktoken
 
         ranks = byte_ranks(tokenizer_file)
-        special = ranks.pop(b"<|endoftext|>", None)
+        self.control = ranks.pop(CONTROL.encode(), None)
         self.known: dict[str, bytes] = {}
-        self.merge = tiktoken.Encoding(
-            "pretokens", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={} if special is None else {"<|endoftext|>": special}
-        ).encode_ordinary
+        encode = tiktoken.Encoding("pretokens", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.merge = lambda text: [self.control] if text == CONTROL else encode(text)
 
     def ids(self, pretokens: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each pre-token."""
@@ -109,9 +111,20 @@ class PretokenCoder:
             found[k] = known[text] = array("I", merge(text)).tobytes()
         return found
 
-    def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All token ids of some rows of UTF-8 text, and each row's offsets among them."""
-        flat, counts, code, rows = self._coded(data, offsets)
+    def encode(self, data: np.ndarray, offsets: np.ndarray, *, control: bool = True) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids of some rows of UTF-8 text, and each row's offsets among them.
+
+        Without `control`, a control string in a text is ordinary text.
+        """
+        begins = self._control_strings(data, offsets) if control and self.control is not None else []
+        if len(begins):
+            # Text on either side of a control string is split as if it stood alone.
+            ends = begins + len(CONTROL)
+            starts, _ = pretoken_starts(data, np.sort(np.concatenate([offsets, begins, ends])))
+            starts = starts[(np.searchsorted(begins, starts) == np.searchsorted(ends, starts, "right"))]
+            flat, counts, code, rows = self._coded(data, offsets, starts, np.searchsorted(starts, offsets))
+        else:
+            flat, counts, code, rows = self._coded(data, offsets)
         lengths = counts[code]
         ends = np.cumsum(lengths)
         firsts = np.cumsum(counts) - counts
@@ -119,6 +132,17 @@ class PretokenCoder:
         ids = flat[np.repeat(firsts[code] - (ends - lengths), lengths) + np.arange(total)]
         return ids, np.append(0, ends)[rows]
 
+    @staticmethod
+    def _control_strings(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where control strings begin that lie within one row."""
+        text, found = data.tobytes(), []
+        at = text.find(CONTROL.encode())
+        while at >= 0:
+            found.append(at)
+            at = text.find(CONTROL.encode(), at + len(CONTROL))
+        begins = np.array(found, np.int64)
+        return begins[np.searchsorted(offsets, begins, "right") == np.searchsorted(offsets, begins + len(CONTROL) - 1, "right")]
+
     def counts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Pre-token starts in bytes, tokens in each, and each row's offsets among them."""
         starts, rows = pretoken_starts(data, offsets)

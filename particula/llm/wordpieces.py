@@ -25,6 +25,8 @@ class WordCoder(PretokenCoder):
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
+        # The tokenizer finds control strings by itself.
+        self.control = None
         self.known = {}
         self.merge = lambda word: tokenizer.encode(word, add_special_tokens=False).ids
 

@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from particula.llm.packing import fullest_set, pack_pieces, token_pieces
@@ -16,20 +17,22 @@ from particula.llm.wordhash import text_buffer
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def reference_ids(texts):
+def reference_ids(texts, control=True):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(FILE)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not control
     return [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
-def test_ids_equal_the_tokenizer_library():
+@pytest.mark.parametrize("control", [True, False])
+def test_ids_equal_the_tokenizer_library(control):
     rng = random.Random(1)
     alphabet = [*"'stremvld aZé1²  \n\t　 \x1c\x85.!-漢😀", "<|endoftext|>", "don't", "'LL"]
     texts = ["", " ", "x" * 3000] + ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 14))) for _ in range(20_000)]
-    ids, rows = coder(FILE).encode(*text_buffer(pa.array(texts)))
-    assert [ids[a:b].tolist() for a, b in itertools.pairwise(rows)] == reference_ids(texts)
+    texts += ["<|endoftext|>", "<|endof", "text|>", " <|endoftext|><|endoftext|>  x"]
+    ids, rows = coder(FILE).encode(*text_buffer(pa.array(texts)), control=control)
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(rows)] == reference_ids(texts, control)
 
 
 def test_fullest_set_is_the_best_subset():
@@ -44,7 +47,7 @@ def test_fullest_set_is_the_best_subset():
 
 def test_pieces_cover_each_document_once_and_fill_sequences(spark):
     rng = random.Random(3)
-    texts = [None, "", " ", "a", "b" * 9000] + [" ".join(rng.choices(["of", "the", "Été", "1989"], k=rng.randint(1, 400))) for _ in range(500)]
+    texts = [None, "", " ", "a", "b" * 9000] + [" ".join(rng.choices(["of", "the", "Été", "1989", "<|endoftext|>"], k=rng.randint(1, 400))) for _ in range(500)]
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate(texts)], "doc_id long, text string, length int").repartition(5)
     rows = pack_pieces(token_pieces(docs, tokenizer_file=FILE, window=128), window=128).collect()
     whole, sequences = {}, {}

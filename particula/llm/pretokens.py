@@ -97,18 +97,18 @@ class PretokenCoder:
         self.control = ranks.pop(CONTROL.encode(), None)
         self.known: dict[str, bytes] = {}
         encode = tiktoken.Encoding("pretokens", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.merge = lambda text: [self.control] if text == CONTROL else encode(text)
+        self.merged = lambda texts: ([self.control] if text == CONTROL else encode(text) for text in texts)
 
     def ids(self, pretokens: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each pre-token."""
         found = list(map(self.known.get, pretokens))
         new = [k for k, code in enumerate(found) if code is None]
         if len(self.known) + len(new) > CACHED:
-            self.known.clear()
-        merge, known = self.merge, self.known
-        for k in new:
-            text = pretokens[k]
-            found[k] = known[text] = array("I", merge(text)).tobytes()
+            # Those met again in this call are the frequent ones.
+            self.known = {text: code for text, code in zip(pretokens, found, strict=True) if code is not None}
+        known, texts = self.known, [pretokens[k] for k in new]
+        for k, text, merged in zip(new, texts, self.merged(texts), strict=True):
+            found[k] = known[text] = array("I", merged).tobytes()
         return found
 
     def encode(self, data: np.ndarray, offsets: np.ndarray, *, control: bool = True) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +125,10 @@ class PretokenCoder:
             flat, counts, code, rows = self._coded(data, offsets, starts, np.searchsorted(starts, offsets))
         else:
             flat, counts, code, rows = self._coded(data, offsets)
+        return self._spread(flat, counts, code, rows)
+
+    @staticmethod
+    def _spread(flat, counts, code, rows):
         lengths = counts[code]
         ends = np.cumsum(lengths)
         firsts = np.cumsum(counts) - counts

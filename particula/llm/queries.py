@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from particula.llm.alignment import align_tokenizers
 from particula.llm.best_fit import best_fit_plan
 from particula.llm.exact_duplicates import exact_duplicates
 from particula.llm.language import fit_language_model, predicted_language
@@ -22,6 +23,7 @@ from particula.llm.wordpieces import word_coder
 
 TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (5.0, 2.0, 1.0)
 
 
@@ -91,6 +93,12 @@ def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return whitened(vectors, fit_whitening(vectors, components=16))
 
 
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document."""
+    docs = table(spark, tables_dir, "documents")
+    return align_tokenizers(docs, byte_file=tokenizer_path(TOKENIZER), piece_file=tokenizer_path(PIECE_TOKENIZER))
+
+
 def best_fit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document lies in as few sequences of 4096 tokens as possible, cut only if longer."""
     docs = table(spark, tables_dir, "documents")

@@ -28,7 +28,7 @@ class WordCoder(PretokenCoder):
         # The tokenizer finds control strings by itself.
         self.control = None
         self.known = {}
-        self.merge = lambda word: tokenizer.encode(word, add_special_tokens=False).ids
+        self.merged = lambda words: (found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False))
 
     def _coded(self, data, offsets, starts=None, rows=None):
         inside, starts, rows = word_bounds(data, offsets)

@@ -7,14 +7,20 @@ found by array operations, and each distinct one is encoded once.
 from __future__ import annotations
 
 import os
+import re
+from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
 
-from particula.llm.pretokens import PretokenCoder
+from particula.llm.pretokens import PretokenCoder, byte_ranks
 from particula.llm.wordhash import word_bounds
 
+WORD_END = b"\xff"
+#: What such tokenizers split lower-case ASCII words into: contractions, letters, single digits, and runs of signs.
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+").findall
+
 
 class WordCoder(PretokenCoder):
     """Token ids of white-space separated words, by a tokenizer file in its default settings."""
@@ -22,13 +28,31 @@ class WordCoder(PretokenCoder):
     def __init__(self, tokenizer_file: str) -> None:
         # Spark runs one task a core, so the tokenizer must not start threads of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        import tiktoken
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
+        # The end of a word is a byte that UTF-8 never uses.
+        ranks = {token[:-4] + WORD_END if token.endswith(b"</w>") else token: i for token, i in byte_ranks(tokenizer_file).items()}
+        encode = tiktoken.Encoding("words", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})._core_bpe.encode_single_piece
+
+        def merged(words: list[str]) -> Iterator[list[int]]:
+            # Only ASCII words without a control string can be split and lower-cased here.
+            plain = [word.isascii() and "<|" not in word for word in words]
+            others = tokenizer.encode_batch_fast([w for w, easy in zip(words, plain, strict=True) if not easy], add_special_tokens=False)
+            rest = iter(others)
+            for word, easy in zip(words, plain, strict=True):
+                if not easy:
+                    yield next(rest).ids
+                elif word.isalpha():
+                    yield encode(word.lower().encode() + WORD_END)
+                else:
+                    yield [i for part in PARTS(word.lower()) for i in encode(part.encode() + WORD_END)]
+
         # The tokenizer finds control strings by itself.
         self.control = None
         self.known = {}
-        self.merged = lambda words: (found.ids for found in tokenizer.encode_batch_fast(words, add_special_tokens=False))
+        self.merged = merged
 
     def _coded(self, data, offsets, starts=None, rows=None):
         inside, starts, rows = word_bounds(data, offsets)

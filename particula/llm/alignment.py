@@ -231,12 +231,13 @@ def align_tokenizers(docs: DataFrame, *, byte_file: str, piece_file: str) -> Dat
     link's pair, added up; and a digest of the groups. Documents without tokens (null or empty
     texts, or such that a tokenizer changes) have zeros and an empty digest.
 
-    The table of pair counts is joined by its written size: broadcast while small, else shuffled.
+    The table of pair counts grows with the corpus, so it is never broadcast: it and the documents'
+    pairs are shuffled, and each task looks its share up in memory.
     """
     aligned = aligned_documents(docs, byte_file=byte_file, piece_file=piece_file)
     counts = pair_counts(aligned)
     links = aligned.where("row is not null").select("row", F.explode(F.arrays_zip("pairs", "links")).alias("of"))
-    scores = links.select("row", F.col("of.pairs").alias("pair"), F.col("of.links").alias("links")).join(counts, "pair").groupBy("row").agg(
+    scores = links.select("row", F.col("of.pairs").alias("pair"), F.col("of.links").alias("links")).join(counts.hint("shuffle_hash"), "pair").groupBy("row").agg(
         F.sum(F.when(F.col("best"), F.col("links")).otherwise(0)).alias("n_best"), F.sum(F.col("links") * F.col("documents")).alias("count_sum")
     )
     stats = aligned.where("row is not null").select("row", "doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256")

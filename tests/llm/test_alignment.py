@@ -81,11 +81,7 @@ def test_documents_equal_the_plain_version(spark):
             hashlib.sha256(spelt.encode()).hexdigest() if groups else "",
         ))
     found = align_tokenizers(docs, byte_file=BYTES, piece_file=PIECES)
+    assert "BroadcastHashJoin [pair" not in found._jdf.queryExecution().toString()
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert expected[3][1] == expected[4][1] == 0 < expected[7][1]
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert sorted(map(tuple, found.collect())) == sorted(expected)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert align_tokenizers(docs.limit(0), byte_file=BYTES, piece_file=PIECES).count() == 0

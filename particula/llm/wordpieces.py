@@ -19,7 +19,7 @@ from particula.llm.wordhash import word_bounds
 
 WORD_END = b"\xff"
 #: What such tokenizers split lower-case ASCII words into: contractions, letters, single digits, and runs of signs.
-PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+").findall
+PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
 
 
 class WordCoder(PretokenCoder):

@@ -34,13 +34,21 @@ from particula.session import stored
 SPLIT_WAYS = 16
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's size estimate of ``df``, exact for a written table, is below its broadcast limit."""
+    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def join_per_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with a table that has one row per group of ``keys``.
 
-    A small group table is broadcast. Otherwise the shuffle also splits each
+    A group table below the broadcast limit is broadcast. Otherwise the shuffle also splits each
     group by a hash of its rows' values and times, so a hot group never lands in one task and a
     later aggregation does not reuse a partitioning by group alone.
     """
+    if fits_broadcast(groups):
+        return rows.join(F.broadcast(groups), on=list(keys), how=how)
     keys = [*keys, "_way"]
     ways = F.explode(F.sequence(F.lit(0), F.lit(SPLIT_WAYS - 1)))
     told_apart_by = [c for c in ("value", "_v", "datetime") if c in rows.columns]
@@ -139,6 +147,23 @@ def exact_group_quantile(
     return stored(joined.select(*keys, F.col("_n").alias(count_out), checked.alias(out)), "quantiles")
 
 
+def counted_quantile(counts: DataFrame, keys: Sequence[str], value: str, count: str, q: float, *, out: str = "cutoff") -> DataFrame:
+    """The exact quantile of each group of ``keys`` from counts of its distinct values.
+
+    Such counts can be added up over any number of deliveries. A group's distinct values meet in
+    one task, so ``value`` should be a measure of limited resolution.
+    """
+    to_here = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*keys)
+    ranked = counts.withColumns({"_upto": F.sum(count).over(to_here), "_n": F.sum(count).over(whole)})
+    rank = (F.col("_n") - 1).cast("double") * F.lit(float(q))
+    at = lambda r: F.min(F.when(F.col("_upto") > r, F.col(value)))
+    picked = ranked.groupBy(*keys).agg(
+        at(F.floor(rank)).alias("_a"), at(F.least(F.floor(rank) + 1, F.col("_n") - 1)).alias("_b"), F.first(rank - F.floor(rank)).alias("_f")
+    )
+    return picked.select(*keys, interpolate_rank(F.col("_a"), F.col("_b"), F.col("_f")).cast("double").alias(out))
+
+
 def inmemory_group_quantile(
     df: DataFrame, keys: Sequence[str], value: str, q: float, *, out: str = "cutoff", count_out: str = "n_values"
 ) -> DataFrame:

@@ -146,7 +146,7 @@ def test_quoted_headers_short_records_and_line_breaks(spark, scratch_dir):
 def test_train_from_csv_files(spark, scratch_dir):
     import math
 
-    from particula.plans.forecast import ForestSettings, train_from_csv
+    from particula.plans.forecast import ForestSettings, last_run, train_from_csv
 
     readings = ["sensors_id,datetime,parameter,value"] + [f"1,2024-06-{1 + h // 24:02d}T{h % 24:02d}:10:00Z,pm25,{10 + h % 24}" for h in range(300)]
     weather = ["datetime,temperature,humidity,windspeed,precip,winddir"] + [f"2024-06-{1 + h // 24:02d}T{h % 24:02d}:00,{h % 24},50,,0,90" for h in range(300)]
@@ -159,6 +159,13 @@ def test_train_from_csv_files(spark, scratch_dir):
     rows = predictions.collect()
     assert len(rows) == 60 and all(math.isfinite(r["prediction"]) for r in rows)
     assert {r["reason"] for r in files.collect()} == {None, "empty"}
-    assert os.path.isdir(f"{scratch_dir}/out/model") and os.path.isdir(f"{scratch_dir}/out/holdout_csv")
+    first = last_run(spark, f"{scratch_dir}/out")
+    assert os.path.isdir(f"{first}/model") and os.path.isdir(f"{first}/holdout_csv")
+    again, _ = train_from_csv(spark, *where, f"{scratch_dir}/out", settings=ForestSettings(num_trees=3, max_depth=4))
+    second = last_run(spark, f"{scratch_dir}/out")
+    assert second != first and sorted(map(tuple, again.collect())) == sorted(map(tuple, rows))
+    assert spark.read.option("header", True).csv(f"{second}/holdout_csv").count() == 60
     with pytest.raises(ValueError):
         train_from_csv(spark, *where, f"{scratch_dir}/other", target="temperature")
+    with pytest.raises(ValueError, match="no column 'pm10'"):
+        train_from_csv(spark, *where, f"{scratch_dir}/other", target="pm10")

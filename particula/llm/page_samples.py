@@ -30,6 +30,38 @@ LAYOUTS = (
     '<div data-main="1"><h1>{t}</h1><p>{p}</p><p>{p}</p><p>{s}</p></div><div class="popup modal" data-main="0"><p>{s}</p></div>',
 )
 
+#: Parts that are no main text, wherever they stand.
+FOREIGN = (
+    '<div class="ad" data-main="0">{s}</div>',
+    '<form class="newsletter" data-main="0"><label>{s}</label><p>{s}</p><button>{w}</button></form>',
+    '<section class="comments" data-main="0"><h3>{s}</h3><div class="comment"><p>{p}</p></div></section>',
+    '<aside class="sidebar" data-main="0"><h3>{w}</h3><p>{p}</p></aside>',
+    '<footer data-main="0"><p>{s}</p></footer>',
+    '<div class="advert" data-main="0"><p>{p}</p><p>{s}</p></div>',
+    '<form data-main="0"><p>{s}</p><label>{w}</label><button>{w}</button></form>',
+    '<div class="share" data-main="0"><a href="/s">{w}</a> <a href="/t">{w}</a></div>',
+    '<div class="sidebar" data-main="0"><h3>{w}</h3><ul><li>{s}</li><li>{s}</li></ul></div>',
+    '<aside data-main="0"><p>{p}</p></aside>',
+    '<div id="comments" data-main="0"><div class="reply"><p>{p}</p></div><div class="reply">{s}</div></div>',
+    '<div class="cookie-notice" data-main="0"><p>{s}</p><button>{w}</button></div>',
+    '<ul class="related" data-main="0"><li><a href="/1">{s}</a></li><li><a href="/2">{s}</a></li></ul>',
+    '<nav class="menu" data-main="0"><a href="/n">{w}</a><a href="/m">{w}</a></nav>',
+    '<div class="newsletter" data-main="0"><p>{s}</p></div>',
+    '<section class="comments" data-main="0"><h3>{w}</h3><p>{p}</p><p>{s}</p></section>',
+    '<div class="signup-form" data-main="0"><h3>{s}</h3><p>{p}</p></div>',
+    '<section id="discussion" data-main="0"><p>{s}</p><p>{p}</p></section>',
+)
+#: Parts of main text.
+TEXT = ("<p>{p}</p>", "<h2>{s}</h2><p>{p}</p>", "<ul><li>{s}</li><li>{s}</li></ul>", "<p>{w}</p><p>{p}</p>", "<blockquote><p>{s}</p></blockquote>", "<div><p>{p}</p><p>{s}</p></div>", "<section><h3>{s}</h3><p>{p}</p></section>")
+AROUND = ("article", 'div class="content"', "main", 'div id="article-body"', "section", "div", 'div class="post"')
+
+# Each kind of foreign part also stands inside the main element, between parts of the text.
+LAYOUTS += tuple(
+    f'{FOREIGN[(k + 5) % len(FOREIGN)]}<{around} data-main="1"><h1>{{t}}</h1>{TEXT[k % len(TEXT)]}{FOREIGN[k]}{TEXT[(k + 3) % len(TEXT)]}'
+    f"{FOREIGN[(k + 9) % len(FOREIGN)]}{TEXT[(k + 5) % len(TEXT)]}</{around.split()[0]}>" + _FOOT * (k % 2)
+    for k, around in enumerate(AROUND[k % len(AROUND)] for k in range(len(FOREIGN)))
+)
+
 
 def labelled_pages(copies: int = 6) -> list[str]:
     """Every layout `copies` times, with different fillers each time."""

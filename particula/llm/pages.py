@@ -10,6 +10,7 @@ pages by gradient ascent on their likelihood, with expectations from the same me
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
@@ -47,12 +48,16 @@ HINT_OF = {word: kind for kind, words in HINTS.items() for word in words.split()
 TAGS = ("article", "main", "nav", "header", "footer", "aside", "form", "section", "div", "p", "li", "heading", "table", "button", "other")
 FEATURES = {name: k for k, name in enumerate(("always", *(f"tag {t}" for t in TAGS), *(f"hint {h}" for h in HINTS), "mostly links"))}
 
+#: Between a tag's name and its end. A `<` outside quotes starts anew, so a tag that never ends costs no long search.
+INNER = r"(?:[^<>\"']|\"[^\"]*\"|'[^']*')*+"
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+(?<=/)>"
-    rf"|<(?P<hidden>{HIDDEN})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>",
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){INNER}(?<=/)>"
+    rf"|<(?P<hidden>{HIDDEN})(?=[\s/>]){INNER}>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][^\s/<>\"']*)(?P<attributes>{INNER})>|<[!?/][^<>]*>",
     re.IGNORECASE | re.DOTALL,
 )
+#: Elements nested deeper than this count as part of the one around them.
+DEEPEST = 500
 ATTRIBUTE = re.compile(r"(?:^|\s)(class|id|role|data-main)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+)", re.IGNORECASE)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -82,6 +87,7 @@ def _element(tag: str, attributes: str) -> tuple[tuple[int, ...], int]:
 def parse_page(html: str) -> Tree:
     """Read a page into its tree of block elements. Never fails, however broken the markup is."""
     tree, open_ = Tree([-1], [[0]], [-1]), [(0, "")]
+    opened: Counter[str] = Counter()
     linked, chars = [0], [0]
     text: list[str] = []
     at, in_link = 0, False
@@ -93,6 +99,10 @@ def parse_page(html: str) -> Tree:
             if words:
                 tree.texts.append((open_[-1][0], words))
 
+    def close(depth: int) -> None:
+        opened.subtract(tag for _, tag in open_[depth:])
+        del open_[depth:]
+
     def add(piece: str) -> None:
         if piece:
             text.append(piece)
@@ -115,17 +125,16 @@ def parse_page(html: str) -> Tree:
         flush()
         in_link = False
         if token["close"]:
-            depth = next((k for k in range(len(open_) - 1, 0, -1) if open_[k][1] == tag), 0)
-            if depth:
-                del open_[depth:]
+            if opened[tag]:
+                close(next(k for k in range(len(open_) - 1, 0, -1) if open_[k][1] == tag))
             continue
         if open_[-1][1] in PLAIN_LEAVES:
-            open_.pop()
-        for k in range(len(open_) - 1, 0, -1):
+            close(len(open_) - 1)
+        for k in range(len(open_) - 1, 0, -1) if any(opened[t] for t in CLOSES.get(tag, ())) else ():
             if open_[k][1] in BARRIERS:
                 break
-            if open_[k][1] in CLOSES.get(tag, ()):
-                del open_[k:]
+            if open_[k][1] in CLOSES[tag]:
+                close(k)
                 break
         features, mark = _element(tag, token["attributes"])
         parent = open_[-1][0]
@@ -134,8 +143,9 @@ def parse_page(html: str) -> Tree:
         tree.marks.append(tree.marks[parent] if mark < 0 else mark)
         linked.append(0)
         chars.append(0)
-        if tag != "hr":
+        if tag != "hr" and len(open_) < DEEPEST:
             open_.append((len(tree.parents) - 1, tag))
+            opened[tag] += 1
     add(html[at:])
     flush()
     for k in range(len(chars) - 1, 0, -1):

@@ -1,13 +1,20 @@
 """Page extraction: exact inference, held-out labelled pages, and odd markup. Pages are made up."""
 
 import itertools
+import time
 
 import numpy as np
+import pytest
 
 from particula.llm.page_samples import LAYOUTS, labelled_pages
 from particula.llm.pages import FEATURES, Forest, fit_content_model, main_text, marginals, parse_page
 
 
+@pytest.fixture(scope="module")
+def content_model():
+    return fit_content_model(labelled_pages())
+
+
 def test_marginals_equal_enumeration():
     trees = [parse_page("<div class=ad><p>a<p>b</div><article><h1>c</h1><ul><li>d<li>e</ul></article>"), parse_page("x")]
     rng = np.random.default_rng(1)
@@ -58,3 +65,25 @@ def test_formulas_self_closing_drawings_and_foreign_marks(spark):
     }
     found = spark.createDataFrame([(h,) for h in pages], "html string").select("html", main_text("html").alias("found")).collect()
     assert {r.html: r.found for r in found} == pages
+
+
+@pytest.mark.parametrize("part", [
+    "<form><p>Your address<button>Send</button></form>", "<div class='newsletter'><p>Get our letters every week</div>", "<aside><p>See also this</aside>",
+    "<section class='comments'><h3>Comments</h3><p>I agree with all of this, thank you for it.</section>", "<div class='sidebar'><p>Other things</div>",
+    "<div class='advert'><p>Buy one now and get another one for nothing</div>", "<footer><p>All rights reserved</footer>", "<nav><a href='/'>Home</a></nav>",
+    "<div class='cookie-notice'>We use cookies</div>",
+])
+@pytest.mark.parametrize("around", ["article", "div class='content'", "main"])
+def test_foreign_parts_inside_the_article(content_model, around, part):
+    page = f"<{around}><h1>A title</h1><p>The first paragraph says something.</p>{part}<p>The second one goes on.</p></{around.split()[0]}>"
+    tree = parse_page(page)
+    main = marginals(Forest.of([tree]), *content_model)[0] > 0.5
+    assert [text for node, text in tree.texts if main[node]] == ["A title", "The first paragraph says something.", "The second one goes on."]
+
+
+@pytest.mark.parametrize("piece", ["<div x", "<div>", "<li>", "</p", "</p>", "<a \"", "\"<a\" ", "<div></p><li></li>", "<!-", "<script", "&#"])
+def test_broken_pages_take_time_in_proportion(content_model, piece):
+    start = time.monotonic()
+    tree = parse_page(piece * (1_000_000 // len(piece)))
+    marginals(Forest.of([tree]), *content_model)
+    assert time.monotonic() - start < 15

@@ -6,7 +6,9 @@ The join never compares all pairs:
 1. Shingles are ordered rare-first by a corpus histogram of fixed size. If two sets are
    similar enough, their prefixes in that order share a shingle, so only prefixes are joined.
 2. Set sizes, the position of the shared shingle, and a parity bitmap that bounds how far two
-   sets differ rule out most remaining pairs before any set is read.
+   sets differ rule out most pairs where they meet.
+   The suffix filter then cuts both sets at the same 255 pivots. The parts' differences in size
+   add up to a bound that also holds for long texts, and no set is read until a pair has passed it.
 3. A large family of near copies has quadratically many links but needs few of them to be
    connected. So neighbours within each prefix shingle are verified first, and after that only
    pairs that lie in different components so far.
@@ -21,6 +23,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,27 +52,47 @@ def _sets(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndar
         yield i, hashes, np.searchsorted(rows, np.arange(j - i + 1))
 
 
+def _part_sizes(members: np.ndarray) -> bytes:
+    """Shingles of a set between each two pivots; 255 stands for more, which keeps the bound below valid."""
+    return np.minimum(np.bincount((members >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
+
+
+def _similar_parts(percent: int):
+    """The suffix filter: pairs whose parts don't differ too much in size for a link."""
+
+    def similar(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, 256).astype(np.int16) for k in (4, 5))
+            apart = np.abs(x - y).sum(axis=1, dtype=np.int64)
+            keep = (100 + percent) * (sizes - apart) >= 2 * percent * sizes
+            yield pa.record_batch([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep))
+
+    return similar
+
+
 def _describe(size: int):
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << HISTOGRAM_BITS, np.int64)
         for batch in batches:
-            sizes, digests = [], []
+            sizes, digests, parts = [], [], []
             for _, hashes, at in _sets(batch.column(1), size):
                 counts += np.bincount((hashes >> _BUCKET).astype(np.int64), minlength=len(counts))
                 for k in range(len(at) - 1):
                     members = np.unique(hashes[at[k] : at[k + 1]])
                     sizes.append(len(members))
                     digests.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
+                    parts.append(_part_sizes(members))
             none = pa.nulls(len(sizes))
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())],
-                ["doc", "size", "digest", "part", "counts"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(parts, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())],
+                ["doc", "size", "digest", "parts", "part", "counts"],
             )
         parts = np.split(counts.astype("<i8"), HISTOGRAM_PARTS)
         none = pa.nulls(HISTOGRAM_PARTS)
         yield pa.record_batch(
-            [none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()), pa.array(range(HISTOGRAM_PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
-            ["doc", "size", "digest", "part", "counts"],
+            [none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()), none.cast(pa.binary()), pa.array(range(HISTOGRAM_PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
+            ["doc", "size", "digest", "parts", "part", "counts"],
         )
 
     return describe
@@ -221,13 +244,22 @@ def _needed(docs: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _set_rows(size: int, needed):
-    """Sets of the needed documents. A document that shares its bit with one gives a spare row."""
+def _only(needed):
+    """Rows of the needed documents. A document that shares its bit with one gives a spare row."""
 
-    def set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def only(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places = _place(batch.column(0).to_numpy(zero_copy_only=False)).astype(np.int64)
-            batch = batch.filter(pa.array((needed.value[places >> 6] >> (places & 63) & 1).astype(bool)))
+            yield batch.filter(pa.array((needed.value[places >> 6] >> (places & 63) & 1).astype(bool)))
+
+    return only
+
+
+def _set_rows(size: int, needed):
+    """Sets of the needed documents."""
+
+    def set_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _only(needed)(batches):
             for i, hashes, at in _sets(batch.column(1), size):
                 sets = [np.unique(hashes[at[k] : at[k + 1]]).tobytes() for k in range(len(at) - 1)]
                 yield pa.record_batch([batch.column(0).slice(i, len(sets)), pa.array(sets, pa.binary())], ["doc", "members"])
@@ -271,7 +303,7 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
     described = written(
-        texts.mapInArrow(_describe(words), "doc long, size long, digest binary, part int, counts binary"), "shingle-sets"
+        texts.mapInArrow(_describe(words), "doc long, size long, digest binary, parts binary, part int, counts binary"), "shingle-sets"
     )
     counts = _histogram(described)
     classes = np.minimum(255, 8 * np.log2(1 + counts)).astype(np.uint8)
@@ -286,16 +318,22 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
         "shared-prefixes",
     )
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs that link. Only documents in `pairs`, a written table, have their sets built."""
-        needed = _needed(pairs.select(F.explode(F.array("a", "b")).alias("doc")))
-        sets = written(
-            texts.mapInArrow(_set_rows(words, spark.sparkContext.broadcast(needed)), "doc long, members binary"), "candidate-sets"
-        )
-        first = sets.select(F.col("doc").alias("a"), F.col("members").alias("x"))
-        second = sets.select(F.col("doc").alias("b"), F.col("members").alias("y"))
-        links = written(pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(_links(percent), "a long, b long"), "links")
-        discard(sets)
+    def both_sides(pairs: DataFrame, rows: DataFrame, *columns: str) -> DataFrame:
+        """Each pair with these columns of both documents."""
+        for side in ("a", "b"):
+            pairs = pairs.join(rows.select(F.col("doc").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+        return pairs.select("a", "b", *[f"{c}_{side}" for c in columns for side in ("a", "b")])
+
+    def needed(pairs: DataFrame) -> Broadcast[np.ndarray]:
+        return spark.sparkContext.broadcast(_needed(pairs.select(F.explode(F.array("a", "b")).alias("doc"))))
+
+    def verified(candidates: DataFrame) -> DataFrame:
+        """The pairs that link. Only documents in pairs that pass the suffix filter have their sets built."""
+        parts = described.where("doc is not null").select("doc", "size", "parts").mapInArrow(_only(needed(candidates)), "doc long, size long, parts binary")
+        pairs = written(both_sides(candidates, parts, "size", "parts").mapInArrow(_similar_parts(percent), "a long, b long"), "similar-pairs")
+        sets = written(texts.mapInArrow(_set_rows(words, needed(pairs)), "doc long, members binary"), "candidate-sets")
+        links = written(both_sides(pairs, sets, "members").mapInArrow(_links(percent), "a long, b long"), "links")
+        discard(sets, pairs)
         return links
 
     beside = F.explode(F.array(*(f"near{k}" for k in range(1, NEIGHBOURS + 1))))

@@ -30,30 +30,36 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return docs.where(predicted_language("text", model, spark)["lang"] != UNKNOWN)
 
 
-def with_row_ids(docs: DataFrame) -> DataFrame:
-    """Add a unique `row_id`: the doc_id, or a new number above all of them in rows that share theirs."""
+def with_row_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """Add a unique id per row, and return the name of its column, which the table did not have before.
+
+    It is the doc_id, or a new number above all of them in rows that share theirs.
+    """
+    row_id = "row_id"
+    while row_id in docs.columns:
+        row_id += "_"
     shared = written(docs.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"), "shared-ids")
     if shared.isEmpty():
-        return docs.withColumn("row_id", F.col("doc_id"))
+        return docs.withColumn(row_id, F.col("doc_id")), row_id
     above = docs.agg(F.max("doc_id")).first()[0] + 1
-    sharing = docs.join(shared, "doc_id", "left_semi").withColumn("row_id", F.monotonically_increasing_id() + F.lit(above))
-    alone = docs.join(shared, "doc_id", "left_anti").withColumn("row_id", F.col("doc_id"))
-    return alone.unionByName(written(sharing, "sharing-rows"))
+    sharing = docs.join(shared, "doc_id", "left_semi").withColumn(row_id, F.monotonically_increasing_id() + F.lit(above))
+    alone = docs.join(shared, "doc_id", "left_anti").withColumn(row_id, F.col("doc_id"))
+    return alone.unionByName(written(sharing, "sharing-rows")), row_id
 
 
 def without_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group of equal texts."""
-    rows = with_row_ids(docs)
-    dropped = exact_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).where("not kept")
-    return rows.join(dropped.select(F.col("doc_id").alias("row_id")), "row_id", "left_anti").select(*docs.columns)
+    rows, row_id = with_row_ids(docs)
+    dropped = exact_duplicates(rows.select(F.col(row_id).alias("doc_id"), "text")).where("not kept")
+    return rows.join(dropped.select(F.col("doc_id").alias(row_id)), row_id, "left_anti").select(*docs.columns)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one row of each group linked by 80% of their five-word shingles."""
-    rows = with_row_ids(docs)
-    groups = jaccard_components(rows.select(F.col("row_id").alias("doc_id"), "text"), words=5, percent=80)
-    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("row_id"))
-    return rows.join(dropped, "row_id", "left_anti").select(*docs.columns)
+    rows, row_id = with_row_ids(docs)
+    groups = jaccard_components(rows.select(F.col(row_id).alias("doc_id"), "text"), words=5, percent=80)
+    dropped = groups.where("component_id <> doc_id").select(F.col("doc_id").alias(row_id))
+    return rows.join(dropped, row_id, "left_anti").select(*docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

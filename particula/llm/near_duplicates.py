@@ -10,8 +10,9 @@ The join never compares all pairs:
    The suffix filter then cuts both sets at the same 255 pivots. The parts' differences in size
    add up to a bound that also holds for long texts, and no set is read until a pair has passed it.
 3. A large family of near copies has quadratically many links but needs few of them to be
-   connected. So neighbours within each prefix shingle are verified first, and after that only
-   pairs that lie in different components so far.
+   connected. So neighbours within each prefix shingle are verified first, a quarter of them and
+   then the others, and after that all pairs; each time only those that lie in different
+   components so far.
 
 Each candidate pair is verified once, on the complete sets.
 """
@@ -281,6 +282,13 @@ def _links(percent: int):
     return links
 
 
+def across_components(pairs: DataFrame, stars: DataFrame) -> DataFrame:
+    """The pairs whose documents do not lie in one component yet."""
+    for side in ("a", "b"):
+        pairs = pairs.join(stars.select(F.col("node").alias(side), F.col("component").alias(f"in_{side}")), side, "left")
+    return pairs.where(F.coalesce("in_a", "a") != F.coalesce("in_b", "b")).select("a", "b")
+
+
 def in_several_components(placed: DataFrame) -> DataFrame:
     """The postings of shingles whose documents do not all lie in one component."""
     ends = placed.groupBy("gram").agg(F.min("component").alias("least"), F.max("component").alias("most"))
@@ -342,7 +350,12 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
         .select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct(),
         "neighbour-pairs",
     )
-    stars = connected_components(verified(tried))
+    # A quarter of these pairs connects most families, and only pairs across what it leaves apart are verified after it.
+    first = F.pmod(F.xxhash64("a", "b"), F.lit(4)) == 0
+    stars = connected_components(verified(tried.where(first)))
+    across = written(across_components(tried.where(~first), stars), "neighbours-apart")
+    stars = connected_components(verified(across).union(stars.select("node", "component")))
+    discard(across)
     placed = written(
         shared.drop(*(f"near{k}" for k in range(1, NEIGHBOURS + 1)))
         .join(stars.withColumnRenamed("node", "doc"), "doc", "left")

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 LETTER, NUMBER, SPACE, SIGN = range(4)
-CACHED = 150_000
+CACHED = 80_000
 #: The control string of byte-level BPE files. Standing in a text, it has one id of its own.
 CONTROL = "<|endoftext|>"
 

@@ -9,6 +9,7 @@ regressions fold into one weight matrix, and a batch of texts is scored by one p
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,8 @@ from particula.llm.wordhash import row_slices, text_buffer
 SYMBOL_BITS = 6
 GRAMS = (1 << SYMBOL_BITS) + (1 << 2 * SYMBOL_BITS) + (1 << 3 * SYMBOL_BITS)
 UNKNOWN = "und"
+#: Rows of the training sample held as dense vectors at once.
+BLOCK_ROWS = 512
 
 
 def _symbols() -> np.ndarray:
@@ -100,20 +103,32 @@ def fit_language_model(texts: DataFrame, *, per_language: int = 250, landmarks:
     if not rows:
         return LanguageModel([], np.zeros((GRAMS, 0), np.float32), np.zeros(0))
     used = np.unique(np.concatenate([r.grams for r in rows]))
-    present = np.zeros((len(rows), len(used)), np.float32)
-    for k, r in enumerate(rows):
-        present[k, np.searchsorted(used, r.grams)] = 1
-    present /= np.sqrt(present.sum(axis=1))[:, None]
     languages = sorted({r.lang for r in rows})
-    order = np.argsort([sum(s.lang == r.lang for s in rows[:k]) for k, r in enumerate(rows)], kind="stable")
-    marks = present[order[:landmarks]]
+    codes = np.searchsorted(np.array(languages, object), np.array([r.lang for r in rows], object))
+    sizes = np.bincount(codes)
+    # Landmarks are dealt to the languages in turn, and each language gets one at least.
+    grouped = np.argsort(codes, kind="stable")
+    turn = np.empty(len(rows), np.int64)
+    turn[grouped] = np.arange(len(rows)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.argsort(turn, kind="stable")[: max(landmarks, len(languages))]
+
+    def present(picked: Iterable[int]) -> np.ndarray:
+        """Each picked row's n-grams as a vector of length one."""
+        found = [np.searchsorted(used, rows[k].grams) for k in picked]
+        dense = np.zeros((len(found), len(used)), np.float32)
+        for vector, at in zip(dense, found, strict=True):
+            vector[at] = 1 / np.sqrt(len(at))
+        return dense
+
+    marks = present(order)
     values, vectors = np.linalg.eigh((marks @ marks.T).astype(np.float64))
     kept = values > 1e-6 * values[-1]
     root = vectors[:, kept] / np.sqrt(values[kept])
-    features = (present @ marks.T) @ root
-    target = np.where(np.array([r.lang for r in rows])[:, None] == np.array(languages), 1.0, -1.0)
+    blocks = (range(k, min(k + BLOCK_ROWS, len(rows))) for k in range(0, len(rows), BLOCK_ROWS))
+    features = np.vstack([present(block) @ marks.T for block in blocks]) @ root
+    target = np.where(codes[:, None] == np.arange(len(languages)), 1.0, -1.0)
     features = np.hstack([features, np.ones((len(rows), 1))])
-    share = np.array([1 / sum(s.lang == r.lang for s in rows) for r in rows])[:, None]
+    share = (1 / sizes[codes])[:, None]
     fitted = np.linalg.solve(features.T @ (share * features) + ridge * np.eye(features.shape[1]) / len(languages), features.T @ (share * target))
     weights = np.zeros((GRAMS, len(languages)), np.float32)
     weights[used] = marks.T @ (root @ fitted[:-1])

@@ -39,13 +39,19 @@ def equally_long(vectors: np.ndarray) -> np.ndarray:
     return np.column_stack([vectors / np.abs(vectors).max(), np.sqrt(np.maximum(missing, 0))])
 
 
+def near_one(rows: np.ndarray) -> np.ndarray:
+    """The rows times a power of two that brings their largest component near one, so 32-bit products cannot overflow."""
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max())[1])
+
+
 def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray, k: int, entries: int = ENTRIES, trees: int = TREES):
     """The best `k` candidates of one block for each query: query ids, vector ids, scores."""
     strings = hash_strings(equally_long(vectors), trees)
     entries = max(entries, ENTRIES_PER_VECTOR * len(vectors))
     order = np.argsort(strings, axis=1)
     strings = np.take_along_axis(strings, order, axis=1)
-    wanted = hash_strings(np.column_stack([queries, np.zeros(len(queries))]), trees)
+    scaled = np.array([near_one(q) for q in queries])
+    wanted = hash_strings(np.column_stack([scaled, np.zeros(len(queries))]), trees)
     low = np.zeros((len(queries), trees), np.int64)
     high = np.full((len(queries), trees), len(vectors))
     open_ = np.ones(len(queries), bool)
@@ -57,7 +63,7 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
         if not open_.any():
             break
     found = []
-    rough = vectors.astype(np.float32)
+    rough = near_one(vectors).astype(np.float32)
     for q in range(len(queries)):
         near = np.zeros(len(vectors), bool)
         for tree in range(trees):
@@ -65,8 +71,8 @@ def search_block(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, quer
         near &= ids != query_ids[q]
         at = np.flatnonzero(near)
         if len(at) > k:
-            scores = rough[at] @ queries[q].astype(np.float32)
-            slack = 1e-4 * np.linalg.norm(queries[q]) * np.abs(vectors[at]).max() * vectors.shape[1]
+            scores = rough[at] @ scaled[q].astype(np.float32)
+            slack = 1e-4 * np.linalg.norm(scaled[q]) * np.abs(rough[at]).max() * vectors.shape[1]
             at = at[scores >= np.partition(scores, -k)[-k] - slack]
         scores = (vectors[at] * queries[q]).sum(axis=1)
         best = np.lexsort((ids[at], -scores))[:k]

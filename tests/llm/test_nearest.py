@@ -35,6 +35,16 @@ def test_recall_on_full_blocks_and_unequal_lengths(spread):
     assert hits >= 0.9 * best.size
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1e25, 1e120])
+def test_size_of_values_changes_no_neighbours(scale):
+    rng = np.random.default_rng(4)
+    vectors, ids = rng.standard_normal((2_000, 16)), np.arange(2_000)
+    plain = search_block(vectors, ids, vectors[:20], ids[:20], 20)
+    scaled = search_block(vectors * scale, ids, vectors[:20] * scale, ids[:20], 20)
+    assert (scaled[0] == plain[0]).all() and (scaled[1] == plain[1]).all()
+    np.testing.assert_allclose(scaled[2], plain[2] * scale * scale)
+
+
 def test_ties_odd_vectors_and_small_tables(spark):
     rng = np.random.default_rng(2)
     rows = [(i, [float(x) for x in rng.integers(-3, 4, 4)]) for i in range(300)]

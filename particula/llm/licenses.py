@@ -28,9 +28,15 @@ NAMED = (
     (r"software is provided by .{1,150}? as is and any express", "software is provided by the copyright holders and contributors as is and any express"),
     (r"in no event shall .{1,150}? be liable for any", "in no event shall the copyright holder be liable for any"),
     (r"provided as is and .{1,100}? disclaims? all warranties", "provided as is and the author disclaims all warranties"),
+    (r"gnomovision version 69 copyright c \w+ name of author", "gnomovision version 69"),
     (r"\b(?:51 franklin|59 temple|675 mass) .{1,60}? usa\b", " "),
     (r" +", " "),
 )
+#: What is left of a title and copyright lines at the start of a canonical text, if they were wrapped.
+PREAMBLE = (
+    r"\A *(?:(?:gnu|apache) (?:\p{L}+ ){0,4}?license version )?"
+    r"(?:\d+ |\p{L}+ (?=\d{4} )|copyright |c (?=\d)|free software foundation |inc |http www apache org licenses )*"
+)
 
 
 def canonical_text(text: str | Column) -> Column:
@@ -45,7 +51,7 @@ def canonical_text(text: str | Column) -> Column:
         text = F.replace(text, F.lit(old), F.lit(new))
     for wording, new in NAMED:
         text = F.regexp_replace(text, wording, new)
-    return F.trim(text)
+    return F.trim(F.regexp_replace(text, PREAMBLE, ""))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import textwrap
 
+from pyspark.sql import functions as F
+
 from particula.llm.license_texts import LICENSES, license_files
 from particula.llm.licenses import known_licenses, license_matches
 
@@ -48,3 +50,12 @@ def test_files_as_projects_ship_them(spark):
     docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(files)], "doc_id long, text string")
     found = {r.doc_id: r.license_id for r in license_matches(docs, known_licenses(spark)).collect()}
     assert [found[i] for i in range(len(files))] == [name for _, name in files]
+
+
+def test_every_known_form_in_other_spellings(spark):
+    # The owner is made up for the test.
+    known = known_licenses(spark)
+    changed = [F.concat(F.lit("Copyright (c) 2019 A. Nyone\n\n"), F.upper("text")), F.replace("text", F.lit(","), F.lit(" ;\n"))]
+    rows = known.select(F.posexplode(F.array(*changed)).alias("way", "text"), F.struct("license_id", "way").alias("doc_id"))
+    missed = license_matches(rows, known).where("license_id is null or license_id <> doc_id.license_id")
+    assert [tuple(r.doc_id) for r in missed.collect()] == []

@@ -16,10 +16,11 @@ restarted query neither loses nor repeats input:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +29,9 @@ from particula.operators import readings as rd
 from particula.sources import landing
 
 
+ROWS_PER_FILE = 5_000_000
+
+
 def typed_readings_stream(lines: DataFrame, listing: DataFrame) -> DataFrame:
     """Streaming typed readings of accepted files (stream-static semi-join on the path)."""
     return landing.type_readings(landing.lines_of_accepted_files(lines, listing))
@@ -82,18 +86,35 @@ def zone_hourly_series_stream(
     return zone_hours.select("zone_id", F.col("w.start").alias("datetime"), "pm25_hourly_avg", "n_sensors")
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, n: int | None) -> Iterator[None]:
+    """Streams started inside deal their state over ``n`` partitions; the session's setting is put back."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", n or before)
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def run_append(
-    stream: DataFrame, path: str, checkpoint: str
+    stream: DataFrame, path: str, checkpoint: str, *, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Append ``stream`` to a Parquet file sink until the available input is consumed."""
-    query = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start(path)
-    )
-    query.awaitTermination()
+    """Append ``stream`` to a Parquet file sink until the available input is consumed.
+
+    Every micro-batch commits files for each partition of the state, so ``state_partitions`` should
+    follow the size of the state; by default it is the session's number of shuffle partitions. A
+    checkpoint keeps the number it began with.
+    """
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        query = (
+            stream.writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start(path)
+        )
+        query.awaitTermination()
     return query
 
 
@@ -115,6 +136,8 @@ def upsert_partitions(
     Only partitions holding a changed key are rewritten (dynamic
     partition overwrite); the merged rows are checkpointed to the shared
     checkpoint folder first, so the rewrite never reads the files it replaces.
+    A partition's rows meet before they are written, so it gets one file, or
+    several in a large batch, however many tasks hold the rows.
     Applying the same batch twice leaves the table unchanged.
     """
     spark = batch.sparkSession
@@ -125,8 +148,10 @@ def upsert_partitions(
     if old is not None:
         kept = old.join(touched, on=partition_col, how="left_semi").join(batch.select(*keys), on=keys, how="left_anti")
         merged = kept.unionByName(batch).checkpoint()
+    ways = merged.count() // ROWS_PER_FILE + 1
     (
-        merged.write.mode("overwrite")
+        merged.repartition(partition_col, F.pmod(F.xxhash64(*keys), F.lit(ways)))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
@@ -134,9 +159,12 @@ def upsert_partitions(
 
 
 def run_upsert_by_hour(
-    stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str]
+    stream: DataFrame, path: str, checkpoint: str, keys: Sequence[str], *, state_partitions: int | None = None
 ) -> StreamingQuery:
-    """Update-mode aggregation merged into ``path``, partitioned by the UTC day of ``datetime``."""
+    """Update-mode aggregation merged into ``path``, partitioned by the UTC day of ``datetime``.
+
+    ``state_partitions`` is as in ``run_append``.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("day", utc_date(F.col("datetime"))).persist()
@@ -145,12 +173,13 @@ def run_upsert_by_hour(
         finally:
             rows.unpersist()
 
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(merge)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    with _shuffle_partitions(stream.sparkSession, state_partitions):
+        query = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", checkpoint)
+            .foreachBatch(merge)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
     return query

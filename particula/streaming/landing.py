@@ -32,9 +32,18 @@ from particula.sources import landing
 ROWS_PER_FILE = 5_000_000
 
 
+def lines_of_accepted_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
+    """Streaming lines of accepted files (stream-static semi-join on the path).
+
+    The listing grows with the landing folders. A broadcast would take all of it through the
+    driver again in every micro-batch, so both sides are shuffled instead.
+    """
+    return landing.lines_of_accepted_files(lines, listing.hint("merge"))
+
+
 def typed_readings_stream(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Streaming typed readings of accepted files (stream-static semi-join on the path)."""
-    return landing.type_readings(landing.lines_of_accepted_files(lines, listing))
+    """Streaming typed readings of accepted files."""
+    return landing.type_readings(lines_of_accepted_files(lines, listing))
 
 
 def landing_audit_stream(listing: DataFrame) -> DataFrame:
@@ -102,8 +111,8 @@ def run_append(
 ) -> StreamingQuery:
     """Append ``stream`` to a Parquet file sink until the available input is consumed.
 
-    Every micro-batch commits files for each partition of the state, so ``state_partitions`` should
-    follow the size of the state; by default it is the session's number of shuffle partitions. A
+    Every micro-batch commits files for each partition it shuffles to, so ``state_partitions`` should
+    follow the size of the state, or of the input where there is no state; by default it is the session's number of shuffle partitions. A
     checkpoint keeps the number it began with.
     """
     with _shuffle_partitions(stream.sparkSession, state_partitions):

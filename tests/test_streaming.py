@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from particula.streaming.landing import run_upsert_by_hour, sensor_hour_stats_stream, upsert_partitions
+from particula.streaming.landing import lines_of_accepted_files, run_upsert_by_hour, sensor_hour_stats_stream, upsert_partitions
 
 
 def _readings(spark, first: int, n: int):
@@ -27,6 +27,14 @@ def test_upsert_writes_one_file_a_day_however_many_tasks_hold_it(spark, tmp_path
     assert {(r.n, r["count"]) for r in spark.read.parquet(path).groupBy("n").count().collect()} == {(1, 300), (2, 100)}
 
 
+def test_listing_is_not_broadcast_to_each_batch(spark):
+    lines = spark.createDataFrame([("a.csv", 1), ("b.csv", 2), ("c.txt", 3)], "file_path string, n int")
+    listing = spark.createDataFrame([("a.csv", 9, "parameter,value"), ("b.csv", 0, None), ("c.txt", 9, None)], "file_path string, size_bytes long, header string")
+    kept = lines_of_accepted_files(lines, listing)
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in kept.collect()] == [("a.csv", 1)]
+
+
 def test_stream_keeps_its_number_of_state_partitions_and_adds_late_readings(spark, tmp_path):
     lines, table, checkpoint = (str(tmp_path / n) for n in ("lines", "table", "checkpoint"))
     before = spark.conf.get("spark.sql.shuffle.partitions")

@@ -12,7 +12,8 @@ The join never compares all pairs:
 3. A large family of near copies has quadratically many links but needs few of them to be
    connected. So neighbours within each prefix shingle are verified first, a quarter of them and
    then the others, and after that all pairs; each time only those that lie in different
-   components so far.
+   components so far. Members of a family that are too far apart to link also share shingles.
+   A longer parity bitmap tells them apart where they meet, so they never become pairs.
 
 Each candidate pair is verified once, on the complete sets.
 """
@@ -35,6 +36,7 @@ from particula.llm.wordhash import mix, row_slices, shingle_hashes, text_buffer,
 HISTOGRAM_BITS = 20
 HISTOGRAM_PARTS = 8
 NEIGHBOURS = 8
+MARK_WORDS = 8
 SPLIT_ABOVE = 50_000
 
 #: Bits of the bitmap that tells which documents' sets are needed.
@@ -58,6 +60,12 @@ def _part_sizes(members: np.ndarray) -> bytes:
     return np.minimum(np.bincount((members >> np.uint64(56)).astype(np.int64), minlength=256), 255).astype(np.uint8).tobytes()
 
 
+def _marks(members: np.ndarray) -> np.ndarray:
+    """A parity bitmap of 64 * MARK_WORDS bits. Two sets differ in at least as many shingles as their bitmaps in bits."""
+    odd = np.bincount((members & np.uint64(64 * MARK_WORDS - 1)).astype(np.int64), minlength=64 * MARK_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view("<i8")
+
+
 def _similar_parts(percent: int):
     """The suffix filter: pairs whose parts don't differ too much in size for a link."""
 
@@ -76,7 +84,7 @@ def _describe(size: int):
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << HISTOGRAM_BITS, np.int64)
         for batch in batches:
-            sizes, digests, parts = [], [], []
+            sizes, digests, parts, marks = [], [], [], []
             for _, hashes, at in _sets(batch.column(1), size):
                 counts += np.bincount((hashes >> _BUCKET).astype(np.int64), minlength=len(counts))
                 for k in range(len(at) - 1):
@@ -84,16 +92,17 @@ def _describe(size: int):
                     sizes.append(len(members))
                     digests.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
                     parts.append(_part_sizes(members))
+                    marks.append(_marks(members))
             none = pa.nulls(len(sizes))
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(parts, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())],
-                ["doc", "size", "digest", "parts", "part", "counts"],
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(parts, pa.binary()), pa.array(marks, pa.list_(pa.int64())), none.cast(pa.int32()), none.cast(pa.binary())],
+                ["doc", "size", "digest", "parts", "marks", "part", "counts"],
             )
         parts = np.split(counts.astype("<i8"), HISTOGRAM_PARTS)
         none = pa.nulls(HISTOGRAM_PARTS)
         yield pa.record_batch(
-            [none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()), none.cast(pa.binary()), pa.array(range(HISTOGRAM_PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
-            ["doc", "size", "digest", "parts", "part", "counts"],
+            [none.cast(pa.int64()), none.cast(pa.int64()), none.cast(pa.binary()), none.cast(pa.binary()), none.cast(pa.list_(pa.int64())), pa.array(range(HISTOGRAM_PARTS), pa.int32()), pa.array([x.tobytes() for x in parts], pa.binary())],
+            ["doc", "size", "digest", "parts", "marks", "part", "counts"],
         )
 
     return describe
@@ -295,6 +304,20 @@ def in_several_components(placed: DataFrame) -> DataFrame:
     return placed.join(ends.where("least < most").select("gram"), "gram", "left_semi")
 
 
+def pairs_apart(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents in different components that share a shingle and may link.
+
+    `met` has a row per shingle and document: `gram`, `doc`, `component`, `size`, `place` and `marks`.
+    """
+    a, b = met.alias("a"), met.alias("b")
+    unlike = sum(F.bit_count(F.col("a.marks")[k].bitwiseXOR(F.col("b.marks")[k])) for k in range(MARK_WORDS))
+    return a.join(
+        b,
+        (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc") < F.col("b.doc")) & (F.col("a.component") != F.col("b.component"))
+        & _may_link(F.col("a.size"), F.col("b.size"), F.col("a.place"), F.col("b.place"), unlike, percent),
+    ).select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct()
+
+
 def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
 
@@ -311,7 +334,7 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
     described = written(
-        texts.mapInArrow(_describe(words), "doc long, size long, digest binary, parts binary, part int, counts binary"), "shingle-sets"
+        texts.mapInArrow(_describe(words), "doc long, size long, digest binary, parts binary, marks array<long>, part int, counts binary"), "shingle-sets"
     )
     counts = _histogram(described)
     classes = np.minimum(255, 8 * np.log2(1 + counts)).astype(np.uint8)
@@ -363,18 +386,10 @@ def jaccard_components(docs: DataFrame, *, words: int = 5, percent: int = 80) ->
         "placed-prefixes",
     )
     discard(shared)
-    a, b = in_several_components(placed).alias("a"), placed.alias("b")
-    apart = written(
-        a.join(
-            b,
-            (F.col("a.gram") == F.col("b.gram")) & (F.col("a.doc") < F.col("b.doc")) & (F.col("a.component") != F.col("b.component"))
-            & _may_link(F.col("a.size"), F.col("b.size"), F.col("a.place"), F.col("b.place"),
-                        F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))), percent),
-        )
-        .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"),
-        "other-pairs",
-    )
-    discard(tried, placed)
+    marks = described.where("doc is not null").select("doc", "marks")
+    met = written(in_several_components(placed).join(marks, "doc"), "shingles-apart")
+    apart = written(pairs_apart(met, percent).join(tried, ["a", "b"], "left_anti"), "other-pairs")
+    discard(tried, placed, met)
     members = described.where("doc is not null").select("doc", "size", "digest")
     copies = members.where("size > 0").groupBy("digest").agg(F.min("doc").alias("least"), F.count("*").alias("n")).where("n > 1")
     equal = members.join(copies, "digest").select(F.col("doc").alias("a"), F.col("least").alias("b"))

@@ -3,7 +3,7 @@
 import random
 import re
 
-from particula.llm.near_duplicates import in_several_components, jaccard_components
+from particula.llm.near_duplicates import in_several_components, jaccard_components, pairs_apart
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -65,3 +65,11 @@ def test_empty_table_and_clashing_columns(spark):
 def test_shingles_within_one_component_are_not_joined_again(spark):
     placed = spark.createDataFrame([(7, d, 1) for d in range(1, 50)] + [(8, 1, 1), (8, 60, 60)], "gram long, doc long, component long")
     assert {tuple(r) for r in in_several_components(placed).collect()} == {(8, 1, 1), (8, 60, 60)}
+
+
+def test_members_of_a_family_that_are_too_far_apart_do_not_become_pairs(spark):
+    rng = random.Random(5)
+    marks = [[sum(1 << b for b in rng.sample(range(60), 3)) for _ in range(8)] for _ in range(60)]
+    rows = [(7, d, d, 145, 0, m) for d, m in enumerate([*marks, marks[0]])]
+    met = spark.createDataFrame(rows, "gram long, doc long, component long, size long, place long, marks array<long>")
+    assert [tuple(r) for r in pairs_apart(met, 90).collect()] == [(0, 60)]

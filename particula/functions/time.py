@@ -22,7 +22,9 @@ ISO_TIME_PATTERN = (
 
 # Full date-time with seconds and an explicit offset or 'Z': Spark's cast reads
 # it directly and without the session zone, so it skips the canonicalising path.
-_DIRECT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+_DIRECT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# Without an offset it is UTC, and the cast reads it once the seconds and 'Z' are added.
+_NO_OFFSET_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
 
 _MICROS_PER_HOUR = 3_600_000_000
 _SECONDS_PER_DAY = 86_400
@@ -56,11 +58,13 @@ def _canonical_iso(text: Column) -> Column:
 
 def try_utc_timestamp(text: Column) -> Column:
     """Parse ISO-8601 text to a timestamp instant; NULL when it does not parse."""
-    # Both paths cast text that carries an explicit offset, so neither depends
+    # All paths cast text that carries an explicit offset, so none depends
     # on the session time zone. ``coalesce`` stops at the first non-NULL, so
     # the canonicalising path runs only for the other spellings.
     direct = F.when(text.rlike(_DIRECT_PATTERN), text.try_cast("timestamp"))
-    return F.coalesce(direct, _canonical_iso(text).try_cast("timestamp"))
+    ending = F.when(F.length(text) == len("yyyy-MM-ddTHH:mm"), F.lit(":00Z")).otherwise(F.lit("Z"))
+    no_offset = F.when(text.rlike(_NO_OFFSET_PATTERN), F.concat(text, ending).try_cast("timestamp"))
+    return F.coalesce(direct, no_offset, _canonical_iso(text).try_cast("timestamp"))
 
 
 def utc_timestamp(text: Column, what: str = "datetime") -> Column:

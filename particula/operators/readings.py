@@ -100,9 +100,11 @@ def sensor_hour_means(
 
     Rows without a reading time are dropped here.
     """
+    # Exploding an array of one keeps later conditions on the hour above this step. Spark would
+    # otherwise copy them to the scan and parse each row's time text again for every copy.
     return (
-        trimmed.where(F.col("datetime").isNotNull())
-        .withColumn("datetime", floor_to_hour(F.col("datetime")))
+        trimmed.withColumn("datetime", F.explode(F.array(floor_to_hour(F.col("datetime")))))
+        .where(F.col("datetime").isNotNull())
         .groupBy(*by, "sensors_id", "datetime")
         .agg(F.count(F.lit(1)).alias("n_readings"), F.avg("value").alias(value_out))
     )

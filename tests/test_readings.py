@@ -147,3 +147,13 @@ def test_large_cutoff_table_still_splits_a_sensor(spark, data_root):
     by_sensor_alone = [line for line in plan.splitlines() if "hashpartitioning(sensors_id#" in line and line.split("hashpartitioning(")[1].count("#") == 1]
     assert not by_sensor_alone and plan.count("air_readings") <= 1
     assert {t: round(v, 9) for t, v in found} == {t: round(v, 9) for t, v in expected}
+
+
+def test_time_text_is_parsed_once_a_row(spark):
+    lines = spark.createDataFrame(
+        [(1, "2024-06-01T00:10:00Z", "pm25", 2.0), (1, "2024-06-01 01:50:00+01:00", "pm25", 4.0), (1, None, "pm25", 9.0)],
+        "sensors_id long, datetime string, parameter string, value double",
+    )
+    hours = rd.sensor_hour_means(rd.prepared_readings(lines)).where(F.col("datetime").isNotNull())
+    assert hours._jdf.queryExecution().optimizedPlan().toString().count("unparseable") == 1
+    assert [(r.n_readings, r.pm25_hourly) for r in hours.collect()] == [(2, 3.0)]

@@ -83,7 +83,9 @@ def zone_hourly_series_stream(
     """
     rows = rd.prepared_readings(lines, pollutant=pollutant)
     rows = rd.trim_outliers(rd.attach_cutoffs(rows, cutoffs))
-    rows = rd.attach_zone(rows, zones_by_station).where(F.col("datetime").isNotNull())
+    # Exploded, so that the condition is not copied to the scan, where it would parse each time again.
+    rows = rd.attach_zone(rows, zones_by_station).withColumn("datetime", F.explode(F.array("datetime")))
+    rows = rows.where(F.col("datetime").isNotNull())
     sensor_hours = (
         rows.withWatermark("datetime", lateness)
         .groupBy("zone_id", "sensors_id", F.window("datetime", "1 hour").alias("w"))

@@ -6,7 +6,13 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from particula.streaming.landing import lines_of_accepted_files, run_upsert_by_hour, sensor_hour_stats_stream, upsert_partitions
+from particula.streaming.landing import (
+    lines_of_accepted_files,
+    run_upsert_by_hour,
+    sensor_hour_stats_stream,
+    upsert_partitions,
+    zone_hourly_series_stream,
+)
 
 
 def _readings(spark, first: int, n: int):
@@ -45,3 +51,12 @@ def test_stream_keeps_its_number_of_state_partitions_and_adds_late_readings(spar
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
     assert len([p for p in Path(checkpoint, "state", "0").iterdir() if p.name.isdigit()]) == 3
     assert [(r.n_readings, r.mean_value) for r in spark.read.parquet(table).collect()] == [(20, 9.5)]
+
+
+def test_zone_series_parses_each_time_once(spark):
+    lines = _readings(spark, 0, 24).withColumn("location_id", F.lit(7).cast("long"))
+    cutoffs = spark.range(1, 2).select(F.col("id").alias("sensors_id"), F.lit(20.0).alias("cutoff"))
+    zones = spark.createDataFrame([(7, 3)], "location_id long, zone_id long")
+    series = zone_hourly_series_stream(lines, cutoffs, zones)
+    assert series._jdf.queryExecution().optimizedPlan().toString().count("unparseable") == 1
+    assert [(r.zone_id, r.pm25_hourly_avg, r.n_sensors) for r in series.collect()] == [(3, 10.0, 1)]
